@@ -1,4 +1,4 @@
-"""Run a registered query and its SQL on DuckDB, and compare the rows as multisets."""
+"""Compare a DataFrame with a SQL statement run on DuckDB over the same landing tables."""
 
 from __future__ import annotations
 

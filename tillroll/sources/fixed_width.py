@@ -47,15 +47,17 @@ def scan_positions(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Scan text files keeping what :func:`number_positioned_lines` needs:
     the file's path, the start of the block a task read, and the line."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("lineSep", "\n").text(paths).select(*POSITION_COLUMNS)
+    return spark.read.option("lineSep", "\n").text(paths).select(*position_columns())
 
 
-POSITION_COLUMNS = (
-    F.col("_metadata.file_path").alias("_path"),
-    F.col("_metadata.file_name").alias("file_name"),
-    F.col("_metadata.file_block_start").alias("_block"),
-    F.col("value").alias("line"),
-)
+def position_columns() -> list:
+    """The scanned file's path and name, the start of the block, and the line."""
+    return [
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    ]
 
 
 def number_positioned_lines(scanned: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import read_sales
-from tillroll.sources.fixed_width import POSITION_COLUMNS
+from tillroll.sources.fixed_width import position_columns
 
 
 def sales_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def sales_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | N
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(inbox).select(*POSITION_COLUMNS)
+    return reader.load(inbox).select(*position_columns())
 
 
 def parsed_sales_stream(
