@@ -11,7 +11,8 @@ from tillroll.operators import customer_summary, product_summary, sort_product_r
 from tillroll.operators.cleaning import read_sales
 from tillroll.sinks import write_quarantine, write_report
 from tillroll.sources import read_customer_csv, scan_sales_text
-from tillroll.storage import check_format, path_exists
+from tillroll.session import work_area
+from tillroll.storage import check_format, path_exists, remove_own_folder
 
 log = logging.getLogger("tillroll.etl")
 
@@ -51,9 +52,11 @@ def run_sales_etl(
     unknown format is rejected. The orphan and invalid counts are observed
     while the quarantine is written and logged as warnings.
 
-    The parsed sales are read three times (quarantine, two reports); each
-    read is a parallel scan of the text, which at scale is cheaper than
-    caching the whole table in executor memory.
+    The text is parsed once into a Parquet table in a working folder under
+    the session's shared checkpoint folder; the quarantine and both reports
+    read only the columns they need from it, and a lost executor costs a
+    re-read of that table, not a re-parse of the text. The folder is removed
+    when the run ends.
     """
     fmt = check_format(fmt)
     for path in (customers_path, sales_path):
@@ -61,14 +64,19 @@ def run_sales_etl(
             raise FileNotFoundError(f"input not found: {path}")
     root = output_root.rstrip("/")
     customers = read_customer_csv(spark, customers_path)
-    sales = read_sales(scan_sales_text(spark, sales_path))
-    quarantine = f"{root}/{QUARANTINE_FOLDER}"
-    counts = write_quarantine(sales, customers, quarantine, fmt)
-    customer_report, product_report = build_reports(sales, customers)
-    customer_dir = f"{root}/{CUSTOMER_REPORT_FOLDER}"
-    product_dir = f"{root}/{PRODUCT_REPORT_FOLDER}"
-    write_report(customer_report, customer_dir, fmt)
-    write_report(product_report, product_dir, fmt)
+    work = work_area(spark, "etl-sales")
+    try:
+        read_sales(scan_sales_text(spark, sales_path)).write.parquet(work)
+        sales = spark.read.parquet(work)
+        quarantine = f"{root}/{QUARANTINE_FOLDER}"
+        counts = write_quarantine(sales, customers, quarantine, fmt)
+        customer_report, product_report = build_reports(sales, customers)
+        customer_dir = f"{root}/{CUSTOMER_REPORT_FOLDER}"
+        product_dir = f"{root}/{PRODUCT_REPORT_FOLDER}"
+        write_report(customer_report, customer_dir, fmt)
+        write_report(product_report, product_dir, fmt)
+    finally:
+        remove_own_folder(spark, work)
     log.info("reports written under %s", root)
     return EtlResult(customer_dir, product_dir, quarantine, fmt, counts["orphan"], counts["invalid"])
 

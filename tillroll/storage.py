@@ -43,3 +43,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         matches = fs.globStatus(hadoop_path)
         return matches is not None and len(matches) > 0
     return bool(fs.exists(hadoop_path))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a working folder the calling job created itself in this run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
