@@ -48,6 +48,7 @@ def test_merge_one_by_one_again_or_at_once_agree(spark, scratch):
     assert as_tuples(store.table()) == at_once
     store.merge(typed, landed)
     assert as_tuples(store.table()) == at_once
+    assert {r.name for r in store.set_aside().collect()} == {"Sem Chave"}
 
 
 def test_duplicate_customer_keys(spark):

@@ -210,3 +210,24 @@ def test_union_parts(spark, sales, customers):
     both = union_parts(a, b, a)
     assert both.count() == 2 * a.count() + b.count()
     assert set(both.columns) == set(a.columns) | {"product_id"}
+
+
+def test_group_upserts_match_null_keys(spark):
+    from tillroll.operators.reports import add_to_groups, replace_groups
+
+    stored = spark.createDataFrame(
+        [(1, "Ana", D("10.00"), 2, D("5.00")), (None, None, D("3.00"), 1, D("3.00")), (2, None, D("1.00"), 0, None)],
+        CUSTOMER_REPORT_SCHEMA,
+    )
+    delta = spark.createDataFrame(
+        [(None, None, D("2.00"), 1, D("2.00")), (2, None, D("1.00"), 1, D("1.00")), (3, "Caio", D("4.00"), 1, D("4.00"))],
+        CUSTOMER_REPORT_SCHEMA,
+    )
+    added = as_tuples(add_to_groups(stored, delta, ("customer_id", "name"), keys_bound=3))
+    assert added == as_tuples(spark.createDataFrame(
+        [(1, "Ana", D("10.00"), 2, D("5.00")), (None, None, D("5.00"), 2, D("2.50")),
+         (2, None, D("2.00"), 1, D("2.00")), (3, "Caio", D("4.00"), 1, D("4.00"))],
+        CUSTOMER_REPORT_SCHEMA,
+    ))
+    replaced = as_tuples(replace_groups(stored, delta, ("customer_id", "name")))
+    assert replaced == as_tuples(stored.where("customer_id = 1").unionByName(delta))

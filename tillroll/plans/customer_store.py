@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.customers import CURRENT_COLUMNS, current_customers, merge_customers
 from tillroll.sinks.snapshots import latest_version, version_path
@@ -16,7 +17,8 @@ class CustomerStore:
     Each merge reads the latest committed version, merges the new export rows
     into it and commits the result as the next version; a merge stopped
     midway leaves the previous version current. Merging an export again
-    changes nothing.
+    changes nothing. Rows with a NULL key cannot be merged; each merge sets
+    them aside under ``set_aside/version=<n>`` for review.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,9 +36,16 @@ class CustomerStore:
         ``landed`` to look landing times up); returns the new version."""
         merged = merge_customers(self._stored(), exports, landed).select(*CURRENT_COLUMNS)
         version = (latest_version(self.spark, self.root, PREFIX) or 0) + 1
+        exports.where(F.col("customer_id").isNull()).write.mode("overwrite").parquet(
+            version_path(f"{self.root}/set_aside", PREFIX, version)
+        )
         merged.write.mode("overwrite").parquet(version_path(self.root, PREFIX, version))
         return version
 
+    def set_aside(self) -> DataFrame:
+        """Export rows with a NULL key, from every merge."""
+        return self.spark.read.parquet(f"{self.root}/set_aside")
+
     def table(self) -> DataFrame:
         """The published customer table of the latest version."""
         stored = self._stored()

@@ -31,7 +31,7 @@ from tillroll.layout import (
 )
 from tillroll.operators import customer_summary, invalid_sales, orphan_sales, product_summary, valid_sales
 from tillroll.operators.cleaning import read_sales
-from tillroll.operators.reports import merge_totals
+from tillroll.operators.reports import add_to_groups
 from tillroll.sinks.snapshots import latest_version, version_path
 
 log = logging.getLogger("tillroll.incremental")
@@ -126,9 +126,12 @@ class IncrementalReports:
     """Customer and product reports kept current from an ingest store.
 
     Each update takes the batches committed since the stored report was
-    written, summarises only their valid sales, and merges those totals into
-    the stored report as its next version. Rerunning after a stop picks up
-    exactly the batches the stored version does not cover.
+    written, summarises only their valid sales into a small delta table, and
+    upserts it into the stored report as its next version: groups the delta
+    does not touch are copied through an anti join against the delta's keys
+    (broadcast when the delta is small, so the stored report is not
+    shuffled), touched groups get the delta's totals added. Rerunning after a
+    stop picks up exactly the batches the stored version does not cover.
     """
 
     def __init__(self, ingest: SalesIngest):
@@ -144,15 +147,17 @@ class IncrementalReports:
         last = self.ingest.last_batch()
         if last <= covered:
             return covered
-        new_rows = summarise(valid_sales(self.ingest.sales(covered + 1, last)))
+        delta_dir = version_path(f"{root}/_delta", UPTO, last)
+        summarise(valid_sales(self.ingest.sales(covered + 1, last))).select(*columns).write.mode(
+            "overwrite"
+        ).parquet(delta_dir)
+        delta = self.spark.read.parquet(delta_dir)
         if covered:
             stored = self.spark.read.parquet(version_path(root, UPTO, covered))
-            merged = merge_totals(stored.unionByName(new_rows), tuple(keys))
+            merged = add_to_groups(stored, delta, tuple(keys), keys_bound=delta.count())
         else:
-            merged = new_rows
-        merged.select(*columns).write.mode("overwrite").parquet(
-            version_path(root, UPTO, last)
-        )
+            merged = delta
+        merged.select(*columns).write.mode("overwrite").parquet(version_path(root, UPTO, last))
         return last
 
     def update_customer_report(self, customers: DataFrame) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from tillroll.functions.parsing import blank_to_null, parse_birth_date, parse_id
 from tillroll.layout import CUSTOMER_COLUMNS
 from tillroll.storage import CSV_WRITE_OPTIONS as CSV_OPTIONS
+from tillroll.storage import broadcast_when_small
 
 
 
@@ -51,7 +52,8 @@ def read_customer_csv(
     plain text cells; the header record of each file (the one whose cells are
     exactly the expected names, in any order) gives that file's mapping, and
     each data row takes its values through the mapping of its own file. The
-    mapping table holds one small row per file. Types are declared, never
+    mapping table holds one small row per file and is broadcast when the
+    file count allows. Types are declared, never
     inferred. Returns the typed rows of :func:`read_customers` plus file_name.
 
     ``rename`` maps header names in the files to the names in ``columns``.
@@ -80,6 +82,7 @@ def read_customer_csv(
         .groupBy("_path")
         .agg(*[F.first(c).alias(f"_h{i}") for i, c in enumerate(cells)])
     )
+    headers = broadcast_when_small(headers, len(raw.inputFiles()))
     data = raw.where(~is_header).join(headers, "_path", "left")
 
     def pick(header: str) -> F.Column:

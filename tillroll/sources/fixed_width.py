@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.layout import SALES_LAYOUT, Field
+from tillroll.storage import broadcast_when_small, file_blocks_bound
 
 
 def cut_fields(
@@ -60,14 +61,15 @@ def position_columns() -> list:
     ]
 
 
-def number_positioned_lines(scanned: DataFrame) -> DataFrame:
+def number_positioned_lines(scanned: DataFrame, blocks_bound: int | None = None) -> DataFrame:
     """file_name, line_no (1-based) and line from a scan with positions.
 
     Spark splits large files into blocks read by different tasks, and inside
     a task the lines of a block arrive in file order. So a line's number is
     its position inside its block plus the lines of the earlier blocks of
     the same file. The per-block counts are one small row per block; no file
-    is ever gathered into one task or one row.
+    is ever gathered into one task or one row. ``blocks_bound``, an upper
+    bound on the number of blocks, lets that table be broadcast when small.
     """
     with_pos = scanned.withColumn("_pos", F.monotonically_increasing_id())
     blocks = with_pos.groupBy("_path", "_block").agg(
@@ -77,6 +79,8 @@ def number_positioned_lines(scanned: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    if blocks_bound is not None:
+        blocks = broadcast_when_small(blocks, blocks_bound)
     return with_pos.join(blocks.drop("_lines"), ["_path", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
@@ -86,4 +90,5 @@ def number_positioned_lines(scanned: DataFrame) -> DataFrame:
 
 def number_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Scan sales text files into file_name, line_no (1-based) and line."""
-    return number_positioned_lines(scan_positions(spark, path))
+    scanned = scan_positions(spark, path)
+    return number_positioned_lines(scanned, file_blocks_bound(spark, scanned))

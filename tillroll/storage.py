@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FORMATS = ("csv", "parquet")
 SAVE_MODES = ("overwrite", "append", "error", "errorifexists", "ignore")
@@ -51,3 +54,26 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+# Largest row count tillroll broadcasts on its own; a few tens of bytes a row.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def broadcast_when_small(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join when ``max_rows``, a proven upper bound
+    on its row count, is within ``limit``; beyond it Spark keeps its own
+    choice (a shuffle join), which stays correct at any size."""
+    return F.broadcast(df) if max_rows <= limit else df
+
+
+def file_blocks_bound(spark: SparkSession, scan: DataFrame) -> int:
+    """An upper bound on the (file, block) splits of a file scan: each file
+    gives one split plus one per smallest split size, which is the lesser of
+    ``maxPartitionBytes`` and ``openCostInBytes``. Uses the listing Spark
+    already holds."""
+    files = len(scan.inputFiles())
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    conf = spark._jsparkSession.sessionState().conf()
+    floor = min(int(conf.filesMaxPartitionBytes()), int(conf.filesOpenCostInBytes()))
+    return files + math.ceil(size / max(floor, 1))
