@@ -43,6 +43,8 @@ CASES = {
     "parquet_round_trip": (jobs.write_parquet_job, sql.PRODUCT_SUMMARY_SQL),
     "quarantine": (jobs.write_quarantine_job, sql.QUARANTINE_SQL),
     "reloaded_report": (jobs.read_report_job, sql.CUSTOMER_SUMMARY_SQL),
+    "late_files": (w.late_deliveries, sql.LATE_SALES_FILES_SQL),
+    "resent_files": (w.resent_deliveries, sql.RESENT_SALES_FILES_SQL),
 }
 
 

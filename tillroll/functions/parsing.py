@@ -40,7 +40,7 @@ def parse_amount(c: Column | str) -> Column:
     ``000000000045`` is 45.00 and ``084,85`` is 84.85, while ``12.5``, ``.50``,
     ``+12.00``, ``1,234.50`` and ``1.2.3`` are NULL.
     """
-    t = F.trim(F.translate(_col(c), ",", "."))
+    t = F.trim(F.replace(_col(c), F.lit(","), F.lit(".")))
     return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(AMOUNT))
 
 

@@ -41,6 +41,7 @@ from tillroll.operators import (
     warn_on_quality,
 )
 from tillroll.operators.customers import current_customers
+from tillroll.operators.inbox import late_sales_files, resent_sales_files
 from tillroll.sources import customer_rows, cut_fields, landed_files, read_customers, sale_lines
 
 # Searches the dashboard jobs run by default.
@@ -180,3 +181,13 @@ def customer_report_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def landed_sales_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed sales files, in landing order."""
     return landed_files(spark, base_dir).where(F.col("feed") == "sales")
+
+
+def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales files that landed more than a day after their business day."""
+    return late_sales_files(landed_files(spark, base_dir), sale_lines(spark, base_dir))
+
+
+def resent_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-sent sales files next to their first delivery."""
+    return resent_sales_files(landed_files(spark, base_dir), sale_lines(spark, base_dir))

@@ -261,3 +261,41 @@ SELECT customer_id, name, CAST(total AS DOUBLE) AS total_amount, CAST(n AS BIGIN
        CAST((2 * CAST(total * 100 AS HUGEINT) + n) // NULLIF(2 * n, 0) AS DOUBLE) / 100 AS avg_ticket
 FROM t
 """
+
+LATE_SALES_FILES_SQL = r"""
+WITH files AS (
+  SELECT file_name,
+         COALESCE(sender, NULLIF(regexp_extract(file_name, '^sales_([^_]+)_([0-9]{8})_([^_.]+)(_resend)?\.txt$', 1), '')) AS store,
+         CAST(TRY_STRPTIME(NULLIF(regexp_extract(file_name, '^sales_([^_]+)_([0-9]{8})_([^_.]+)(_resend)?\.txt$', 2), ''), '%Y%m%d') AS DATE) AS business_day,
+         landed_at
+  FROM landed_files WHERE feed = 'sales'
+), counted AS (
+  SELECT file_name, COUNT(*) AS line_count FROM sale_text GROUP BY file_name
+)
+SELECT f.file_name, f.store, f.business_day, f.landed_at,
+       CAST(date_diff('day', f.business_day, CAST(timezone('UTC', f.landed_at) AS DATE)) - 1 AS INTEGER) AS days_late,
+       CAST(COALESCE(c.line_count, 0) AS BIGINT) AS line_count
+FROM files f LEFT JOIN counted c USING (file_name)
+WHERE date_diff('day', f.business_day, CAST(timezone('UTC', f.landed_at) AS DATE)) - 1 > 0
+"""
+
+RESENT_SALES_FILES_SQL = r"""
+WITH listed AS (SELECT file_name, landed_at FROM landed_files WHERE feed = 'sales'),
+resends AS (
+  SELECT file_name, landed_at, regexp_replace(file_name, '_resend\.txt$', '.txt') AS original_file
+  FROM listed WHERE regexp_matches(file_name, '_resend\.txt$')
+), lines AS (SELECT DISTINCT file_name, line_no, line FROM sale_text),
+compared AS (
+  SELECT r.file_name, COUNT(DISTINCT l.line_no) AS line_count,
+         COUNT(*) FILTER (WHERE l.line = o.line) AS same_lines
+  FROM resends r JOIN lines l ON l.file_name = r.file_name
+  LEFT JOIN lines o ON o.file_name = r.original_file AND o.line_no = l.line_no
+  GROUP BY r.file_name
+)
+SELECT r.file_name, CASE WHEN o.landed_at IS NOT NULL THEN r.original_file END AS original_file,
+       r.landed_at, o.landed_at AS original_landed_at,
+       CAST(COALESCE(c.line_count, 0) AS BIGINT) AS line_count,
+       CAST(COALESCE(c.same_lines, 0) AS BIGINT) AS same_lines
+FROM resends r LEFT JOIN listed o ON o.file_name = r.original_file
+LEFT JOIN compared c ON c.file_name = r.file_name
+"""
