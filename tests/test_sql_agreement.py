@@ -45,6 +45,7 @@ CASES = {
     "reloaded_report": (jobs.read_report_job, sql.CUSTOMER_SUMMARY_SQL),
     "late_files": (w.late_deliveries, sql.LATE_SALES_FILES_SQL),
     "resent_files": (w.resent_deliveries, sql.RESENT_SALES_FILES_SQL),
+    "store_days": (w.store_day_report, sql.STORE_DAY_REVENUE_SQL),
 }
 
 

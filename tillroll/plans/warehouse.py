@@ -41,7 +41,7 @@ from tillroll.operators import (
     warn_on_quality,
 )
 from tillroll.operators.customers import current_customers
-from tillroll.operators.inbox import late_sales_files, resent_sales_files
+from tillroll.operators.inbox import late_sales_files, resent_sales_files, store_day_revenue
 from tillroll.sources import customer_rows, cut_fields, landed_files, read_customers, sale_lines
 
 # Searches the dashboard jobs run by default.
@@ -191,3 +191,9 @@ def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def resent_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-sent sales files next to their first delivery."""
     return resent_sales_files(landed_files(spark, base_dir), sale_lines(spark, base_dir))
+
+
+def store_day_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per store and business day, each delivered sale counted once."""
+    parsed = read_sales(sale_lines(spark, base_dir), keep=("file_name", "line_no"))
+    return store_day_revenue(landed_files(spark, base_dir), parsed)

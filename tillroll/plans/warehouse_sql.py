@@ -299,3 +299,31 @@ SELECT r.file_name, CASE WHEN o.landed_at IS NOT NULL THEN r.original_file END A
 FROM resends r LEFT JOIN listed o ON o.file_name = r.original_file
 LEFT JOIN compared c ON c.file_name = r.file_name
 """
+
+STORE_DAY_REVENUE_SQL = BASE_SQL + r"""
+, files AS (
+  SELECT file_name,
+         COALESCE(sender, NULLIF(regexp_extract(file_name, '^sales_([^_]+)_([0-9]{8})_([^_.]+)(_resend)?\.txt$', 1), '')) AS store,
+         CAST(TRY_STRPTIME(NULLIF(regexp_extract(file_name, '^sales_([^_]+)_([0-9]{8})_([^_.]+)(_resend)?\.txt$', 2), ''), '%Y%m%d') AS DATE) AS business_day
+  FROM landed_files WHERE feed = 'sales'
+), kept AS (
+  SELECT * FROM files f
+  WHERE business_day IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM landed_files r
+    WHERE r.feed = 'sales' AND regexp_matches(r.file_name, '_resend\.txt$')
+      AND regexp_replace(r.file_name, '_resend\.txt$', '.txt') = f.file_name)
+), once AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no, sale_id, amount FROM parsed WHERE amount > 0
+), per_file AS (
+  SELECT file_name, SUM(amount) AS total, COUNT(sale_id) AS n FROM once GROUP BY file_name
+), grouped AS (
+  SELECT k.store, k.business_day, COUNT(*) AS file_count,
+         COALESCE(SUM(p.total), 0) AS total, COALESCE(SUM(p.n), 0) AS n
+  FROM kept k LEFT JOIN per_file p USING (file_name)
+  GROUP BY k.store, k.business_day
+)
+SELECT store, business_day, CAST(file_count AS BIGINT) AS file_count, CAST(total AS DOUBLE) AS total_amount,
+       CAST(n AS BIGINT) AS sale_count,
+       CAST((2 * CAST(total * 100 AS HUGEINT) + n) // NULLIF(2 * n, 0) AS DOUBLE) / 100 AS avg_ticket
+FROM grouped
+"""

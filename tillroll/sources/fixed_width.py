@@ -61,6 +61,12 @@ def position_columns() -> list:
     ]
 
 
+def add_positions(scanned: DataFrame) -> DataFrame:
+    """Tag each scanned line with an id that increases in file order within
+    its task; :func:`number_positioned_lines` turns it into a line number."""
+    return scanned.withColumn("_pos", F.monotonically_increasing_id())
+
+
 def number_positioned_lines(scanned: DataFrame, blocks_bound: int | None = None) -> DataFrame:
     """file_name, line_no (1-based) and line from a scan with positions.
 
@@ -71,7 +77,7 @@ def number_positioned_lines(scanned: DataFrame, blocks_bound: int | None = None)
     is ever gathered into one task or one row. ``blocks_bound``, an upper
     bound on the number of blocks, lets that table be broadcast when small.
     """
-    with_pos = scanned.withColumn("_pos", F.monotonically_increasing_id())
+    with_pos = scanned if "_pos" in scanned.columns else add_positions(scanned)
     blocks = with_pos.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_first")
     )
