@@ -14,6 +14,7 @@ from tillroll.operators.explore import (
     top_customers,
     top_products,
 )
+from tillroll.operators.inbox import late_sales_files, resent_sales_files, store_day_revenue
 from tillroll.operators.quality import (
     customer_keys,
     invalid_sales,
@@ -46,6 +47,7 @@ __all__ = [
     "duplicate_customer_keys",
     "enrich_sales",
     "invalid_sales",
+    "late_sales_files",
     "merge_customers",
     "orphan_invalid_sales",
     "orphan_sales",
@@ -55,11 +57,13 @@ __all__ = [
     "quality_counts",
     "quality_counts_by_file",
     "read_sales",
+    "resent_sales_files",
     "sales_parse_quality",
     "search_customers",
     "search_products",
     "sort_product_report",
     "sort_report",
+    "store_day_revenue",
     "top_customers",
     "top_products",
     "union_parts",
