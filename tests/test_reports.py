@@ -231,3 +231,18 @@ def test_group_upserts_match_null_keys(spark):
     ))
     replaced = as_tuples(replace_groups(stored, delta, ("customer_id", "name")))
     assert replaced == as_tuples(stored.where("customer_id = 1").unionByName(delta))
+
+
+def test_results_do_not_depend_on_partitioning(spark, sales, customers):
+    base = as_tuples(customer_summary(valid_sales(sales), customers))
+    for n in (1, 3, 7):
+        spread = sales.repartition(n, "product_id")
+        assert as_tuples(customer_summary(valid_sales(spread), customers.repartition(n))) == base
+        assert as_tuples(product_summary(valid_sales(spread))) == as_tuples(product_summary(valid_sales(sales)))
+
+
+def test_report_totals_agree_when_keys_are_unique(spark, sales, customers):
+    valid = valid_sales(sales)
+    by_customer = sum(r.total_amount for r in customer_summary(valid, customers).collect())
+    by_product = sum(r.total_amount for r in product_summary(valid).collect())
+    assert by_customer == by_product == overall_kpis(customer_summary(valid, customers)).first().total_amount
