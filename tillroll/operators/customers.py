@@ -19,14 +19,24 @@ def duplicate_customer_keys(rows: DataFrame) -> DataFrame:
     distinct_rows the distinct (name, birth_date, email) combinations, NULL
     counting as a value; name_count the distinct non-NULL names, compared
     exactly. Keys seen once have no row.
+
+    Computed as three plain aggregations (per combination, per name, per
+    key) instead of distinct counts, so every step combines map-side and a
+    key with a very large number of rows is never gathered into one task.
     """
+    keyed = rows.where(F.col("customer_id").isNotNull())
+    per_combination = keyed.groupBy("customer_id", "name", "birth_date", "email").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_name = per_combination.groupBy("customer_id", "name").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_combinations")
+    )
     return (
-        rows.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        per_name.groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(F.struct("name", "birth_date", "email")).alias("distinct_rows"),
-            F.count_distinct("name").alias("name_count"),
+            F.sum("_rows").alias("row_count"),
+            F.sum("_combinations").alias("distinct_rows"),
+            F.count("name").alias("name_count"),
         )
         .where(F.col("row_count") > 1)
         .select(
