@@ -19,7 +19,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.layout import (
@@ -84,11 +84,12 @@ class SalesIngest:
         if max_files is not None:
             new = new.orderBy("landed_at", "file_name").limit(max_files)
         planned_dir = version_path(self._dir("planned"), BATCH, batch)
-        new.write.mode("overwrite").parquet(planned_dir)
-        planned = self.spark.read.parquet(planned_dir)
-        if planned.isEmpty():
+        seen = Observation("planned_files")
+        new.observe(seen, F.count(F.lit(1)).alias("files")).write.mode("overwrite").parquet(planned_dir)
+        if seen.get["files"] == 0:
             log.info("no new sales file to ingest")
             return None
+        planned = self.spark.read.parquet(planned_dir)
         batch_lines = lines.join(planned.select("file_name"), "file_name", "left_semi")
         parsed = read_sales(batch_lines, keep=("file_name", "line_no"))
         sales_dir = version_path(self._dir("sales"), BATCH, batch)
