@@ -189,3 +189,32 @@ def test_text_scan_parses_like_table_lines(spark, scratch):
     from_file = read_sales(scan_sales_text(spark, f"{scratch}/s.txt"))
     from_rows = read_sales(spark.createDataFrame([(line,) for line in lines], "line string"))
     assert as_tuples(from_file) == as_tuples(from_rows)
+
+
+def test_dashboard_views_from_saved_reports_equal_direct_views(spark, scratch):
+    from tests.builders import customers_df as _customers
+    from tillroll.operators import (
+        customer_summary, overall_kpis, product_share, product_summary, search_customers,
+        search_products, top_customers, top_products, valid_sales,
+    )
+    from tillroll.plans.dashboard import refresh_dashboard
+
+    # Made-up sales and customers.
+    sales = sales_df(spark, [(1, 1, 501, "10.00", None), (2, 2, 502, "5.55", None), (3, 3, 1001012, "7.00", None),
+                             (4, 9, 501, "1.00", None), (None, 2, None, "2.00", None)])
+    customers = _customers(spark, [(1, "Élio Prado"), (2, "elio, o \"segundo\""), (3, "Otto")])
+    valid = valid_sales(sales)
+    c_report, p_report = customer_summary(valid, customers), product_summary(valid)
+    write_report(c_report, f"{scratch}/c", "csv")
+    write_report(p_report, f"{scratch}/p", "csv")
+    views = refresh_dashboard(spark, f"{scratch}/c", f"{scratch}/p", "csv", customer_search="ÉLIO|elio",
+                              product_search="01", n=2, share_scale=2)
+    assert as_tuples(views.customers) == as_tuples(search_customers(c_report, "ÉLIO|elio"))
+    assert as_tuples(views.top_customers, order=False) == as_tuples(top_customers(c_report, "ÉLIO|elio", 2), order=False)
+    assert as_tuples(views.products) == as_tuples(search_products(p_report, "01"))
+    assert as_tuples(views.top_products, order=False) == as_tuples(top_products(p_report, "01", 2), order=False)
+    assert as_tuples(views.product_share) == as_tuples(product_share(p_report, "01", 2))
+    assert as_tuples(views.kpis) == as_tuples(overall_kpis(c_report))
+    table = views.as_table()
+    assert table.count() == sum(v.count() for v in (views.customers, views.top_customers, views.products,
+                                                   views.top_products, views.product_share, views.kpis))
