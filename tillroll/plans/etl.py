@@ -70,6 +70,7 @@ def run_sales_etl(
         sales = spark.read.parquet(work)
         quarantine = f"{root}/{QUARANTINE_FOLDER}"
         counts = write_quarantine(sales, customers, quarantine, fmt)
+        log.info("quarantine: %d orphan sales, %d invalid sales", counts["orphan"], counts["invalid"])
         customer_report, product_report = build_reports(sales, customers)
         customer_dir = f"{root}/{CUSTOMER_REPORT_FOLDER}"
         product_dir = f"{root}/{PRODUCT_REPORT_FOLDER}"
