@@ -218,3 +218,13 @@ def test_dashboard_views_from_saved_reports_equal_direct_views(spark, scratch):
     table = views.as_table()
     assert table.count() == sum(v.count() for v in (views.customers, views.top_customers, views.products,
                                                    views.top_products, views.product_share, views.kpis))
+
+
+def test_customer_csv_multi_line_values(spark, scratch):
+    folder = f"{scratch}/multi"
+    os.makedirs(folder)
+    # Made-up export with a quoted name that spans two lines.
+    with open(f"{folder}/crm.csv", "w", encoding="utf-8") as fh:
+        fh.write('name,customer_id,email,birth_date\n"Ana\nMaria",1,ana@example.org,1990-01-01\nBia,2,,\n')
+    rows = read_customer_csv(spark, folder, multi_line=True).select("customer_id", "name").collect()
+    assert sorted((r.customer_id, r.name) for r in rows) == [(1, "Ana\nMaria"), (2, "Bia")]
