@@ -228,3 +228,22 @@ def test_customer_csv_multi_line_values(spark, scratch):
         fh.write('name,customer_id,email,birth_date\n"Ana\nMaria",1,ana@example.org,1990-01-01\nBia,2,,\n')
     rows = read_customer_csv(spark, folder, multi_line=True).select("customer_id", "name").collect()
     assert sorted((r.customer_id, r.name) for r in rows) == [(1, "Ana\nMaria"), (2, "Bia")]
+
+
+def test_etl_run_on_compact_files_with_portuguese_headers(spark, scratch):
+    from tillroll.layout import COMPACT_SALES_LAYOUT, PORTUGUESE_CUSTOMER_HEADERS
+
+    os.makedirs(f"{scratch}/in")
+    # Made-up compact sales lines (31 characters plus a note) and customers.
+    _write_sales_file(f"{scratch}/in/vendas.txt", [
+        "000010000110001" + "00250.00" + "20230401",
+        "000020000210002" + "00120,50" + "20230402" + " nota",
+        "000030000310001" + "-0010.00" + "20230403",
+    ])
+    with open(f"{scratch}/in/clientes.csv", "w", encoding="utf-8") as fh:
+        fh.write("cliente_id,nome,data_nascimento,email\n1,Ana Souza,1990-01-01,ana@example.org\n2,Bia Lima,1985-05-05,bia@example.org\n")
+    result = run_sales_etl(spark, f"{scratch}/in/clientes.csv", f"{scratch}/in/vendas.txt", f"{scratch}/out",
+                           layout=COMPACT_SALES_LAYOUT, customer_headers=PORTUGUESE_CUSTOMER_HEADERS)
+    assert (result.orphan_count, result.invalid_count) == (1, 1)
+    rows = read_report(spark, result.customer_report).collect()
+    assert [(r.customer_id, r.name, r.total_amount) for r in rows] == [(1, "Ana Souza", D("250.00")), (2, "Bia Lima", D("120.50"))]

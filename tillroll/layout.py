@@ -25,6 +25,18 @@ SALES_LAYOUT: tuple[Field, ...] = (
     Field("sale_date", 43, 8),
 )
 
+# Layout of the older, compact 31-character sales files: sale id 1-5,
+# customer id 6-10, product id 11-15, amount 16-23, sale date 24-31.
+COMPACT_SALES_LAYOUT: tuple[Field, ...] = (
+    Field("sale_id", 1, 5),
+    Field("customer_id", 6, 5),
+    Field("product_id", 11, 5),
+    Field("amount", 16, 8),
+    Field("sale_date", 24, 8),
+)
+
+SALES_LAYOUTS = {"wide": SALES_LAYOUT, "compact": COMPACT_SALES_LAYOUT}
+
 SALES_COLUMNS = ("sale_id", "customer_id", "product_id", "amount", "sale_date")
 ID_COLUMNS = ("sale_id", "customer_id", "product_id")
 
@@ -36,6 +48,13 @@ INGESTED_SALES_SCHEMA = "file_name string, line_no int, " + SALES_SCHEMA
 
 # Header of a CRM customer export, in the order the CRM writes it.
 CUSTOMER_COLUMNS = ("customer_id", "name", "birth_date", "email")
+# Header names of older customer exports written in Portuguese, mapped to ours.
+PORTUGUESE_CUSTOMER_HEADERS = {
+    "cliente_id": "customer_id",
+    "nome": "name",
+    "data_nascimento": "birth_date",
+    "email": "email",
+}
 CUSTOMER_SCHEMA = "customer_id bigint, name string, birth_date date, email string"
 
 MONEY = "decimal(20,2)"

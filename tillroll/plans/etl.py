@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.layout import PORTUGUESE_CUSTOMER_HEADERS, SALES_LAYOUT, SALES_LAYOUTS, Field
 from tillroll.operators import customer_summary, product_summary, sort_product_report, sort_report, valid_sales
 from tillroll.operators.cleaning import read_sales
 from tillroll.sinks import write_quarantine, write_report
@@ -43,13 +45,17 @@ def run_sales_etl(
     sales_path: str,
     output_root: str,
     fmt: str = "csv",
+    layout: Sequence[Field] = SALES_LAYOUT,
+    customer_headers: Mapping[str, str] | None = None,
 ) -> EtlResult:
     """Read customer CSV exports and fixed-width sales files, set bad sales
     aside, and write the customer and product reports under ``output_root``.
 
     Every run overwrites all four output folders (two quarantine folders and
     two reports). A missing input path raises before anything is written; an
-    unknown format is rejected. The orphan and invalid counts are observed
+    unknown format is rejected. ``layout`` cuts the sales lines (the compact
+    31-character files use ``COMPACT_SALES_LAYOUT``); ``customer_headers``
+    maps header names in the customer files to ours. The orphan and invalid counts are observed
     while the quarantine is written and logged as warnings.
 
     The text is parsed once into a Parquet table in a working folder under
@@ -63,10 +69,10 @@ def run_sales_etl(
         if not path_exists(spark, path):
             raise FileNotFoundError(f"input not found: {path}")
     root = output_root.rstrip("/")
-    customers = read_customer_csv(spark, customers_path)
+    customers = read_customer_csv(spark, customers_path, rename=customer_headers)
     work = work_area(spark, "etl-sales")
     try:
-        read_sales(scan_sales_text(spark, sales_path)).write.parquet(work)
+        read_sales(scan_sales_text(spark, sales_path), layout).write.parquet(work)
         sales = spark.read.parquet(work)
         quarantine = f"{root}/{QUARANTINE_FOLDER}"
         counts = write_quarantine(sales, customers, quarantine, fmt)
@@ -91,11 +97,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--sales", required=True, help="fixed-width sales file or folder")
     parser.add_argument("--output", required=True, help="output root folder")
     parser.add_argument("--format", default="csv", help="csv or parquet")
+    parser.add_argument("--layout", default="wide", choices=sorted(SALES_LAYOUTS), help="sales line layout")
+    parser.add_argument(
+        "--portuguese-headers", action="store_true", help="customer files use cliente_id,nome,data_nascimento"
+    )
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("tillroll-sales-etl").getOrCreate()
     try:
-        run_sales_etl(spark, args.customers, args.sales, args.output, args.format)
+        run_sales_etl(
+            spark, args.customers, args.sales, args.output, args.format,
+            layout=SALES_LAYOUTS[args.layout],
+            customer_headers=PORTUGUESE_CUSTOMER_HEADERS if args.portuguese_headers else None,
+        )
     finally:
         spark.stop()
     return 0
