@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.steps import delete_at_exit, send_code
 from tillroll.llm.token_files import document_index, write_token_files
@@ -29,3 +30,8 @@ def token_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 4096 tokens."""
     return pack_documents(_table(spark, sf_dir, "documents"), read_tokenizer("word_bpe_49k.json"), end_id=1)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of all documents by source weights takes of each."""
+    return mix_sources(_table(spark, sf_dir, "documents")).drop("text_hash")
