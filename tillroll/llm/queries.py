@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.fingerprints import edited_fingerprints
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.steps import delete_at_exit, send_code
@@ -35,3 +36,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all documents by source weights takes of each."""
     return mix_sources(_table(spark, sf_dir, "documents")).drop("text_hash")
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of half-rewritten copies of them."""
+    return edited_fingerprints(_table(spark, sf_dir, "documents"))
