@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import edited_fingerprints
+from tillroll.llm.language import identify, learn_languages
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.steps import delete_at_exit, send_code
@@ -18,6 +20,18 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from learning: a quarter of all, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from those not held out."""
+    docs = _table(spark, sf_dir, "documents")
+    languages = learn_languages(docs.where(~held_out()))
+    return identify(docs, languages, keep=["doc_id"]).withColumn("held_out", held_out())
+
+
 def token_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files and list where each one lies in them."""
     folder = work_area(spark, "token-corpus")
