@@ -43,9 +43,8 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict
         .where(F.col("rank") <= sample_docs)
         .select("doc_id")
     )
-    wanted = [x.doc_id for x in ids.distinct().collect()]
     share = 2 * DICTIONARY_BYTES // sample_docs
-    rows = known.where(F.col("doc_id").isin(wanted)).select("lang", "doc_id", F.substring("text", 1, 8 * share).alias("text"))
+    rows = known.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("lang", "doc_id", F.substring("text", 1, 8 * share).alias("text"))
     samples: dict[str, dict[str, None]] = {}
     for row in sorted(rows.collect(), key=lambda x: (x.lang, x.doc_id, x.text)):
         samples.setdefault(row.lang, {})[plain(row.text)[:share]] = None

@@ -9,6 +9,7 @@ from tillroll.llm.fingerprints import edited_fingerprints
 from tillroll.llm.language import identify, learn_languages
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.personal_data import find_personal_data, fit_field
 from tillroll.llm.steps import delete_at_exit, send_code
 from tillroll.llm.token_files import document_index, write_token_files
 from tillroll.llm.tokens import read_tokenizer
@@ -55,3 +56,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents and of half-rewritten copies of them."""
     return edited_fingerprints(_table(spark, sf_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = _table(spark, sf_dir, "documents")
+    return find_personal_data(docs, fit_field(docs))

@@ -8,6 +8,7 @@ from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import work_area
 
@@ -46,3 +47,11 @@ def send_code(spark: SparkSession) -> None:
     archive = _packed_code()
     if not any(x.endswith(Path(archive).name) for x in spark.sparkContext.listFiles):
         spark.sparkContext.addPyFile(archive)
+
+
+def sampled(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows of ``rows`` whose doc_id has the smallest hash, for fitting a
+    model; the same however the table is split. Rows of one id come together."""
+    ids = rows.where("doc_id is not null").select("doc_id").distinct()
+    few = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    return rows.join(F.broadcast(few), "doc_id", "left_semi")
