@@ -27,7 +27,7 @@ NOTHING = len(KINDS)  # the label of a candidate that is no personal data
 LABELS = len(KINDS) + 1
 SAMPLE_DOCS = 4000  # documents whose pattern matches fit the field, at most
 PASSES = 12
-SHAPES = 64
+SHAPES = 128
 
 # Possessive and anchored forms of the plain patterns, which match the same but
 # take linear time on any text.
@@ -121,7 +121,7 @@ def nodes_of(text: str, base: list[Span]) -> Nodes | None:
         if key in last:
             far.append((last[key], i))
         last[key] = i
-        shapes.append(min(len(digits), 20) // 2 + 16 * letters + 32 * (own[0] == "+"))
+        shapes.append(min(len(digits), 20) // 2 + 16 * ("." in own) + 32 * (own[0] == "+") + 64 * letters)
     near = np.column_stack([np.arange(len(every) - 1), np.arange(1, len(every))])
     return Nodes(
         [x[:2] for x in every], np.array([x[2] for x in every]), np.array(shapes), near, np.array(far, int).reshape(-1, 2)
@@ -166,7 +166,7 @@ def fit_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Field:
         return np.log(counts * counts.sum() / np.outer(counts.sum(0), counts.sum(1)))
 
     seen = shape.reshape(SHAPES, LABELS) + np.where(np.arange(LABELS) == NOTHING, 1.0, 0.01)
-    return Field(np.log(seen / seen.sum(1, keepdims=True)), pairs(near, 1.0), pairs(far, 1e-3))
+    return Field(np.log(seen / seen.sum(1, keepdims=True)), pairs(near, 1.0), pairs(far, 1e-6))
 
 
 def judge(nodes: Nodes, field: Field) -> np.ndarray:

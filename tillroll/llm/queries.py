@@ -10,6 +10,7 @@ from tillroll.llm.language import identify, learn_languages
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import find_personal_data, fit_field
+from tillroll.llm.quality import learn_quality, score_quality
 from tillroll.llm.steps import delete_at_exit, send_code
 from tillroll.llm.token_files import document_index, write_token_files
 from tillroll.llm.tokens import read_tokenizer
@@ -62,3 +63,10 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = _table(spark, sf_dir, "documents")
     return find_personal_data(docs, fit_field(docs))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from labels not held out."""
+    docs = _table(spark, sf_dir, "documents")
+    labels = _table(spark, sf_dir, "labels").where(~held_out())
+    return score_quality(docs, learn_quality(docs, labels)).withColumn("held_out", held_out())
