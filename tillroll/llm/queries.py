@@ -9,6 +9,7 @@ from tillroll.llm.fingerprints import edited_fingerprints
 from tillroll.llm.language import identify, learn_languages
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.pages import extract_text
 from tillroll.llm.personal_data import find_personal_data, fit_field
 from tillroll.llm.quality import learn_quality, score_quality
 from tillroll.llm.steps import delete_at_exit, send_code
@@ -70,3 +71,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     labels = _table(spark, sf_dir, "labels").where(~held_out())
     return score_quality(docs, learn_quality(docs, labels)).withColumn("held_out", held_out())
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, sf_dir, "pages"))
