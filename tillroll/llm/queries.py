@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.fingerprints import edited_fingerprints
 from tillroll.llm.language import identify, learn_languages
 from tillroll.llm.mixing import mix_sources
+from tillroll.llm.nearest import nearest_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.pages import extract_text
 from tillroll.llm.personal_data import find_personal_data, fit_field
@@ -76,3 +77,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_table(spark, sf_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(_table(spark, sf_dir, "embeddings"))
