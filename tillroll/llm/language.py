@@ -62,47 +62,56 @@ def _coder(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=options)
 
 
-def identify(
-    docs: DataFrame, languages: dict[str, bytes], narrow: float = NARROW, keep: list[str] | None = None
-) -> DataFrame:
-    """Append lang_pred, score and rejected to ``docs``, judging by ``text`` alone.
+class Judge:
+    """Tells the language of texts with a dictionary for each."""
+
+    def __init__(self, languages: dict[str, bytes], narrow: float):
+        self.names, self.narrow = sorted(languages), narrow
+        self.coders = [_coder(languages[name]) for name in self.names]
+
+    def __call__(self, value: str | None) -> tuple[str, float, bool]:
+        """Language, score, and whether the text is rejected."""
+        text = plain(value or "")
+        if not text or not self.coders:
+            return UNKNOWN, 0.0, True
+        text += " "
+        if len(text) < SHORT:
+            text *= 2 * SHORT // len(text)
+        pieces = [text[k : k + PIECE].encode() for k in range(0, len(text), PIECE)]
+        sizes = np.array([sum(len(x.compress(p)) for p in pieces) for x in self.coders], float)
+        first, second = np.partition(sizes, 1)[:2] if len(sizes) > 1 else (sizes[0], 2 * sizes[0])
+        margin = second / first - 1
+        return self.names[int(sizes.argmin())], float(1 / (1 + np.exp(-margin / self.narrow))), bool(margin <= self.narrow)
+
+
+def identify(docs: DataFrame, languages: dict[str, bytes], narrow: float = NARROW) -> DataFrame:
+    """doc_id, lang_pred, score and rejected for every row of ``docs`` (doc_id, text).
 
     The letters of the whole text are encoded piece by piece with each language's
     dictionary; the language that needs the fewest bytes wins. ``score`` grows with
     the margin to the next one from 0.5 to 1. A text is rejected if that margin is
     narrow, as for mixed languages. A null text or one without a letter is ``und``,
     scores 0 and is rejected; so is every text if there is no language to choose.
-    Columns of these names in ``docs`` are replaced; ``keep`` names the columns to
-    return, all by default.
     """
-    names = sorted(languages)
-    kept = [x for x in keep or docs.columns if x not in ("lang_pred", "score", "rejected")]
-    schema = docs.select(kept).withColumns(
-        {"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0), "rejected": F.lit(False)}
-    ).schema
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coders = [_coder(languages[name]) for name in names]
+        tell = Judge(languages, narrow)
         for batch in batches:
-            found, scores, rejected = [], [], []
-            for value in batch["text"]:
-                text = plain(value.as_py() or "")
-                if not text or not coders:
-                    found.append(UNKNOWN), scores.append(0.0), rejected.append(True)
-                    continue
-                text += " "
-                if len(text) < SHORT:
-                    text *= 2 * SHORT // len(text)
-                pieces = [text[k : k + PIECE].encode() for k in range(0, len(text), PIECE)]
-                sizes = np.array([sum(len(x.compress(p)) for p in pieces) for x in coders], float)
-                first, second = np.partition(sizes, 1)[:2] if len(sizes) > 1 else (sizes[0], 2 * sizes[0])
-                margin = second / first - 1
-                found.append(names[int(sizes.argmin())])
-                scores.append(1 / (1 + np.exp(-margin / narrow)))
-                rejected.append(bool(margin <= narrow))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[x] for x in kept), pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
-                names=[*kept, "lang_pred", "score", "rejected"],
-            )
-
-    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(judge, schema)
+            found = [tell(x.as_py()) for x in batch["text"]]
+            columns = [pa.array([x[k] for x in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "lang_pred", "score", "rejected"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        judge, "doc_id long, lang_pred string, score double, rejected boolean"
+    )
+
+
+def in_known_languages(docs: DataFrame, languages: dict[str, bytes], narrow: float = NARROW) -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected, all columns as they are."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tell = Judge(languages, narrow)
+        for batch in batches:
+            yield batch.filter(pa.array([not tell(x.as_py())[2] for x in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(choose, docs.schema)

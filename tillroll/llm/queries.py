@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.fingerprints import edited_fingerprints
 from tillroll.llm.language import identify, learn_languages
 from tillroll.llm.mixing import mix_sources
+from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.nearest import nearest_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.pages import extract_text
@@ -33,7 +34,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from those not held out."""
     docs = _table(spark, sf_dir, "documents")
     languages = learn_languages(docs.where(~held_out()))
-    return identify(docs, languages, keep=["doc_id"]).withColumn("held_out", held_out())
+    return identify(docs, languages).withColumn("held_out", held_out())
 
 
 def token_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,3 +83,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents, by four-word shingles."""
+    return near_duplicates(_table(spark, sf_dir, "documents"), width=4)
