@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     tie = F.xxhash64("text")
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange(F.col("doc_id").asc_nulls_last(), tie)
+        .repartitionByRange(F.col("doc_id").asc_nulls_last())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_last(), tie)
     )
     # a row for each written part, not for each document

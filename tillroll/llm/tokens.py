@@ -14,11 +14,13 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, islice
+from operator import not_
 from pathlib import Path
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 CHARS_AT_ONCE = 1 << 20
+CLOSING = ".,;:!?*%&$#|)"
 _TWO_SPACES = re.compile(r"\s\s|^\s|\s$")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -41,7 +43,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.end = array("I", [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
-        self.met_again: set[str] = set()
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
@@ -60,24 +62,42 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         parts = [text.split(" ") for text in texts]
-        met = set().union(*parts)
-        unknown = met.difference(self.known)
+        found, unknown = self._look_up(parts)
         if "" in unknown or _TWO_SPACES.search(" ".join(unknown)):
             # next to a space stands another white space: such texts split elsewhere
             parts = [_LONE_SPACE.split(t) if _TWO_SPACES.search(t) else p for t, p in zip(texts, parts)]
-            met = set().union(*parts)
-            unknown = met.difference(self.known)
-        self.met_again |= met.difference(unknown)
-        unknown = list(unknown)
-        self.known.update(zip(unknown, self._ids([" " + x for x in unknown])))
+            found, unknown = self._look_up(parts)
+        own = self._learn(unknown)
         firsts = self._ids([p[0] for p in parts])
-        for first, part in zip(firsts, parts):
-            yield first + b"".join(map(self.known.__getitem__, islice(part, 1, None))) + self.end
-        if len(self.known) > CACHED_WORDS:
-            if len(self.met_again) > CACHED_WORDS // 2:
-                self.met_again = set()
-            self.known = {x: self.known[x] for x in self.met_again if len(x) < 100}
-            self.met_again = set()
+        for first, part, ids in zip(firsts, parts, found):
+            ids = [x or own[word] for x, word in zip(ids, part)]
+            ids[0] = first
+            yield b"".join(ids) + self.end
+        self.known.update(own)
+        if len(self.known) > CACHED_WORDS:  # the frequent words are those met first
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words after a space. Marks at the end of a word are tokens of
+        their own, so "word," costs nothing more where "word" is known."""
+        ended = [(x, stem) for x in words if (stem := x.rstrip(CLOSING)) != x and stem[-1:].isalpha()]
+        new = {stem for _, stem in ended}.union(words).difference(x for x, _ in ended).difference(self.known)
+        own = dict(zip(new, self._ids([" " + x for x in new])))
+        marks = list({x[len(stem) :] for x, stem in ended}.difference(self.marks))
+        self.marks.update(zip(marks, self._ids(marks)))
+        for word, stem in ended:
+            own[word] = (own.get(stem) or self.known[stem]) + self.marks[word[len(stem) :]]
+        if len(self.marks) > 10_000:
+            self.marks = {}
+        return own
+
+    def _look_up(self, parts: list[list[str]]) -> tuple[list[list[bytes | None]], list[str]]:
+        """The ids of each part where they are known, and all unknown parts."""
+        found = [list(map(self.known.get, part)) for part in parts]
+        unknown: set[str] = set()
+        for part, ids in zip(parts, found):
+            unknown.update(compress(part, map(not_, ids)))
+        return found, list(unknown)
 
 
 @lru_cache(maxsize=1)
