@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.steps import stored
 
-WORD = "[^\\x20\\x09-\\x0D]+"
+WORD_GAP = "[\\x20\\x09-\\x0D]+"
 WORD_END = "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])"
 STRETCHES = 4096  # pieces of each source's seeded order that tasks sum up apart
 
@@ -98,7 +98,7 @@ def mix_sources(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), WORD_GAP), "")).cast("long").alias("size"),
             F.xxhash64("text").alias("text_hash"),
         ),
         "sized",
