@@ -86,6 +86,20 @@ def file_vectors(vectors: DataFrame, space: Space) -> DataFrame:
     return vectors.mapInArrow(file, FILED)
 
 
+def query_blocks(queries: DataFrame, space: Space) -> DataFrame:
+    """(q_ids, q_vectors) with up to ``SHELF`` queries to a row."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, SHELF):
+                part = batch.slice(k, SHELF)
+                row = part["vec_id"].to_numpy().tobytes(), space.rows(part["vector"]).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in row], names=["q_ids", "q_vectors"])
+
+    blocks = -(-queries.count() // SHELF)
+    return queries.repartition(max(1, blocks)).mapInArrow(gather, "q_ids binary, q_vectors binary")
+
+
 def shelve(filed: DataFrame, space: Space) -> DataFrame:
     """Vectors of one pivot in order of distance, up to ``SHELF`` to a row. Ranges
     are cut by pivot, distance and id, so a crowded spot fills several rows."""
@@ -146,7 +160,7 @@ class Best:
 
 
 def search(queries: DataFrame, index: DataFrame, space: Space, k: int) -> DataFrame:
-    """The ``k`` best vectors of ``index`` for every query, both as shelves.
+    """The ``k`` best vectors of the shelves ``index`` for every query.
 
     Each block of queries meets each shelf; a task keeps the best of a block over
     all shelves it sees and returns them at the end, to be merged by query. Queries
@@ -189,9 +203,8 @@ def search(queries: DataFrame, index: DataFrame, space: Space, k: int) -> DataFr
                 names=["query_id", "vec_id", "score"],
             )
 
-    blocks = queries.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     # a row holds thousands of vectors: blocks of queries against blocks of vectors
-    met = index.select("pivot", "ids", "distances", "vectors").crossJoin(blocks)
+    met = index.select("pivot", "ids", "distances", "vectors").crossJoin(queries)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         met.mapInArrow(best, "query_id long, vec_id long, score long")
@@ -219,5 +232,5 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFra
         row[: len(own)] = own
     space = Space(length or 0, size or 0, sample, few["doc_id"].to_numpy(np.int64))
     index = stored(shelve(file_vectors(whole, space), space), "shelves")
-    queries = stored(shelve(file_vectors(whole.where(F.col("vec_id") % every == 0), space), space), "query-shelves")
+    queries = stored(query_blocks(whole.where(F.col("vec_id") % every == 0), space), "queries")
     return search(queries, index, space, k)
