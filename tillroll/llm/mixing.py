@@ -142,7 +142,8 @@ def first_words(text: Column, n: Column) -> Column:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: a document taken
-    more than once comes as often, the last time cut after its last taken word."""
+    more than once comes as often, the last time cut after its last taken word. Equal
+    rows cannot be told apart and are taken alike, as the most taken of them."""
     shares = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id", "text_hash").agg(
         F.max("size").alias("size"), F.max("taken").alias("taken")
     )

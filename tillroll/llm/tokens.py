@@ -21,7 +21,7 @@ from pathlib import Path
 CACHED_WORDS = 1_000_000
 CHARS_AT_ONCE = 1 << 20
 CLOSING = ".,;:!?*%&$#|)"
-_TWO_SPACES = re.compile(r"\s\s|^\s|\s$")
+_SPACED = re.compile(r"\s\s|^\s|\s$")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -62,18 +62,19 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         parts = [text.split(" ") for text in texts]
+        firsts = [part.pop(0) for part in parts]
         found, unknown = self._look_up(parts)
-        if "" in unknown or _TWO_SPACES.search(" ".join(unknown)):
+        spaced = "" in unknown or _SPACED.search(" ".join(unknown)) or any(x[-1:].isspace() for x in firsts)
+        if spaced:
             # next to a space stands another white space: such texts split elsewhere
-            parts = [_LONE_SPACE.split(t) if _TWO_SPACES.search(t) else p for t, p in zip(texts, parts)]
+            parts = [_LONE_SPACE.split(t) if _SPACED.search(t) else [f, *p] for t, f, p in zip(texts, firsts, parts)]
+            firsts = [part.pop(0) for part in parts]
             found, unknown = self._look_up(parts)
         own = self._learn(unknown)
-        firsts = self._ids([p[0] for p in parts])
-        for first, part, ids in zip(firsts, parts, found):
-            ids = [x or own[word] for x, word in zip(ids, part)]
-            ids[0] = first
-            yield b"".join(ids) + self.end
-        self.known.update(own)
+        for first, part, ids in zip(self._ids(firsts), parts, found):
+            yield first + b"".join([x or own[word] for x, word in zip(ids, part)]) + self.end
+        # a part with white space at an end is only right where it was found
+        self.known.update({x: ids for x, ids in own.items() if not _SPACED.search(x)} if spaced else own)
         if len(self.known) > CACHED_WORDS:  # the frequent words are those met first
             self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
 
@@ -86,7 +87,7 @@ class Encoder:
         marks = list({x[len(stem) :] for x, stem in ended}.difference(self.marks))
         self.marks.update(zip(marks, self._ids(marks)))
         for word, stem in ended:
-            own[word] = (own.get(stem) or self.known[stem]) + self.marks[word[len(stem) :]]
+            own[word] = own.get(stem, self.known.get(stem)) + self.marks[word[len(stem) :]]
         if len(self.marks) > 10_000:
             self.marks = {}
         return own
