@@ -4,6 +4,8 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import lines_df, sale_line
+from tillroll.functions.parsing import parse_amount, parse_birth_date, parse_date, parse_id
+from tillroll.functions.search import id_matches
 from tillroll.layout import Field
 from tillroll.operators import clean_amounts, clean_dates, clean_ids, read_sales
 from tillroll.sources import cut_fields
@@ -105,3 +107,15 @@ def test_parsing_never_raises(spark, edge_lines, ansi):
         assert len(read_sales(lines_df(spark, edge_lines)).collect()) == len(edge_lines)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_line_ends_and_the_year_0_are_no_values(spark):
+    row = spark.createDataFrame([("12\r", "00000101", "0000-01-01")], "number string, day string, birth string")
+    found = row.select(parse_id("number"), parse_amount("number"), parse_date("day"), parse_birth_date("birth")).first()
+    assert tuple(found) == (None, None, None, None)
+
+
+def test_ids_are_searched_without_sign(spark):
+    row = spark.createDataFrame([(-12,)], "id long")
+    assert row.where(id_matches("id", "^12$")).count() == 1
+    assert row.where(id_matches("id", "-")).count() == 0

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tillroll.operators.quality import orphan_sales
 from tillroll.plans import warehouse as w
 
 
@@ -61,3 +62,26 @@ def test_customer_columns_are_pruned(spark, sf_dir):
     plan = _executed(w.repeated_customer_keys(spark, sf_dir))
     scan = next(line for line in plan.splitlines() if "customer_export" in line)
     assert "row_no" not in scan.split("ReadSchema")[-1]
+
+
+def test_a_hot_customer_is_split_in_the_orphan_join(spark, scratch):
+    sales = spark.range(200_000).selectExpr("id AS sale_id", "IF(id % 2 = 0, 1, id) AS customer_id", "repeat('x', 20) AS note")
+    sales.repartition(8).write.parquet(f"{scratch}/sales")
+    spark.range(100_000).selectExpr("id AS customer_id").write.parquet(f"{scratch}/customers")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = orphan_sales(spark.read.parquet(f"{scratch}/sales"), spark.read.parquet(f"{scratch}/customers"))
+        assert len(found.collect()) == 50_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

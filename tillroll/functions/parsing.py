@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from tillroll.layout import AMOUNT
 
 # An id: optional sign, then ASCII digits. Range is checked by the cast.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
 # An amount after the comma became a point: optional minus, ASCII digits,
 # optionally a point and exactly two decimals. No implied decimals.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{2})?\z"
 # A sale date: exactly eight ASCII digits, read as yyyyMMdd.
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 # A birth date: exactly yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# The calendar has no such year, and Python cannot hold a date in it.
+NO_YEAR = "0000"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +53,7 @@ def parse_date(c: Column | str, fmt: str = "yyyyMMdd") -> Column:
     c = _col(c)
     parsed = F.try_to_date(c, fmt)
     if fmt == "yyyyMMdd":
-        return F.when(c.rlike(COMPACT_DATE_PATTERN), parsed)
+        return F.when(c.rlike(COMPACT_DATE_PATTERN) & ~c.startswith(NO_YEAR), parsed)
     return parsed
 
 
@@ -58,7 +61,7 @@ def parse_birth_date(c: Column | str) -> Column:
     """A real date written exactly yyyy-MM-dd; dd/MM/yyyy, impossible dates and
     blanks give NULL. Future dates are kept."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN) & ~c.startswith(NO_YEAR), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def blank_to_null(c: Column | str) -> Column:

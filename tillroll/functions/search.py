@@ -18,8 +18,8 @@ def name_matches(c: Column | str, pattern: str) -> Column:
 
 
 def id_matches(c: Column | str, pattern: str) -> Column:
-    """The id written as a plain decimal integer contains a match of
+    """The id written as a plain decimal integer without sign contains a match of
     ``pattern`` (case-sensitive). This is text search, not equality: ``01``
     matches 1001012. NULL ids never match."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.cast("string").rlike(pattern), F.lit(False))
+    return F.coalesce(F.ltrim(c.cast("string"), F.lit("-")).rlike(pattern), F.lit(False))

@@ -49,10 +49,12 @@ def customer_keys(customers: DataFrame) -> DataFrame:
 def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, valid or not, whose customer_id is NULL or unknown to the exports.
 
-    An anti join against the distinct keys: a NULL key never matches, so it is
-    an orphan, and a sale appears once however many rows share its key.
+    An anti join: a NULL key never matches, so it is an orphan, and a sale appears
+    once however many export rows share its key. The keys stay as they come, since
+    Spark splits a hot customer's sales only where no aggregation fixes how the
+    other side is dealt out.
     """
-    return sales.join(customer_keys(customers), "customer_id", "left_anti").select(*sales.columns)
+    return sales.join(customers.select("customer_id"), "customer_id", "left_anti").select(*sales.columns)
 
 
 def orphan_invalid_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:

@@ -56,8 +56,9 @@ class CustomerStore:
         return version
 
     def set_aside(self) -> DataFrame:
-        """Export rows with a NULL key, from every merge."""
-        return self.spark.read.parquet(f"{self.root}/set_aside")
+        """Export rows with a NULL key, from every merge; an export merged again
+        adds none."""
+        return self.spark.read.parquet(f"{self.root}/set_aside").dropDuplicates(["file_name", "row_no"])
 
     def table(self) -> DataFrame:
         """The published customer table of the latest version."""

@@ -310,7 +310,7 @@ STORE_DAY_REVENUE_SQL = BASE_SQL + r"""
   SELECT * FROM files f
   WHERE business_day IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM landed_files r
-    WHERE r.feed = 'sales' AND regexp_matches(r.file_name, '_resend\.txt$')
+    WHERE r.feed = 'sales' AND r.size_bytes > 0 AND regexp_matches(r.file_name, '_resend\.txt$')
       AND regexp_replace(r.file_name, '_resend\.txt$', '.txt') = f.file_name)
 ), once AS (
   SELECT DISTINCT ON (file_name, line_no) file_name, line_no, sale_id, amount FROM parsed WHERE amount > 0
