@@ -25,6 +25,7 @@ def odd_report(spark):
         (4, "CLIENTE BALCÃO", D("4.00"), 1, D("4.00")),
         (5, "Célia decomposed", D("5.00"), 1, D("5.00")),
         (6, None, D("6.00"), 0, None),
+        (8, "line\nbreak, \r\nanother", D("8.00"), 1, D("8.00")),
         (None, "no key", D("7.00"), 1, D("7.00")),
     ]
     return spark.createDataFrame(rows, CUSTOMER_REPORT_SCHEMA)
@@ -155,7 +156,11 @@ def test_quarantine_overwrites_even_when_clean(spark, scratch):
         assert read_report(spark, f"{root}/{folder}", "parquet", SALES_SCHEMA).count() == 0
 
 
-def test_etl_run_end_to_end(spark, scratch):
+def test_etl_run_end_to_end(spark, scratch, monkeypatch):
+    def no_shared_folder(spark):
+        raise RuntimeError("the batch job needs no shared folder besides its output")
+
+    monkeypatch.setattr("tillroll.session.shared_root", no_shared_folder)
     os.makedirs(f"{scratch}/in")
     _write_sales_file(
         f"{scratch}/in/sales.txt",
@@ -173,6 +178,7 @@ def test_etl_run_end_to_end(spark, scratch):
     out = f"{scratch}/out"
     result = run_sales_etl(spark, f"{scratch}/in/customers.csv", f"{scratch}/in/sales.txt", out, "csv")
     assert (result.orphan_count, result.invalid_count) == (3, 3)
+    assert sorted(os.listdir(out)) == ["customer_report", "product_report", "quarantine"]
     customers = read_report(spark, result.customer_report, "csv", CUSTOMER_REPORT_SCHEMA).collect()
     assert [(r.customer_id, r.total_amount) for r in customers] == [(1, D("10.00")), (2, D("5.50"))]
     products = read_report(spark, result.product_report, "csv", PRODUCT_REPORT_SCHEMA).collect()
@@ -247,3 +253,46 @@ def test_etl_run_on_compact_files_with_portuguese_headers(spark, scratch):
     assert (result.orphan_count, result.invalid_count) == (1, 1)
     rows = read_report(spark, result.customer_report).collect()
     assert [(r.customer_id, r.name, r.total_amount) for r in rows] == [(1, "Ana Souza", D("250.00")), (2, "Bia Lima", D("120.50"))]
+
+
+def test_customer_csv_with_other_headers(spark, scratch):
+    folder = f"{scratch}/more"
+    os.makedirs(folder)
+    # Made-up exports: more columns in front and behind, other letter case, an empty file.
+    files = {
+        "crm a.csv": "phone,customer_id,name,birth_date,email\n555,1,Ana,1990-01-01,ana@example.org\n",
+        "crm_[b].csv": "Name,Customer_ID,Birth_Date,EMAIL,segment\nBia,2,,,gold\n",
+        "crm_c.csv": "",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = read_customer_csv(spark, folder).orderBy("customer_id").collect()
+    assert [(r.customer_id, r.name, r.email, r.phone, r.segment, r.file_name) for r in rows] == [
+        (1, "Ana", "ana@example.org", "555", None, rows[0].file_name),
+        (2, "Bia", None, None, "gold", rows[1].file_name),
+    ]
+    assert read_customer_csv(spark, f"{folder}/crm_c.csv").count() == 0
+    with open(f"{folder}/crm_d.csv", "w", encoding="utf-8") as fh:
+        fh.write("customer_id,name,email\n3,Caio,\n")
+    with pytest.raises(ValueError, match="crm_d.csv has no column for birth_date"):
+        read_customer_csv(spark, folder)
+
+
+def test_malformed_report_row_raises(spark, odd_report, scratch):
+    write_report(odd_report, f"{scratch}/bad", "csv", single_file=True)
+    part = next(f for f in os.listdir(f"{scratch}/bad") if f.endswith(".csv"))
+    os.makedirs(f"{scratch}/changed")
+    with open(f"{scratch}/bad/{part}", encoding="utf-8", newline="") as fh, \
+            open(f"{scratch}/changed/{part}", "w", encoding="utf-8", newline="") as out:
+        out.write(fh.read() + "ten,Ana,1.00,1,1.00\n")  # corrupted for the test
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_report(spark, f"{scratch}/changed").collect()
+
+
+def test_dashboard_reports_a_missing_report(spark, scratch):
+    from tillroll.plans.dashboard import refresh_dashboard
+
+    with pytest.raises(FileNotFoundError):
+        refresh_dashboard(spark, f"{scratch}/none", f"{scratch}/none")
+    assert refresh_dashboard(spark, f"{scratch}/none", f"{scratch}/none", missing_ok=True).customers.count() == 0

@@ -223,7 +223,7 @@ def test_group_upserts_match_null_keys(spark):
         [(None, None, D("2.00"), 1, D("2.00")), (2, None, D("1.00"), 1, D("1.00")), (3, "Caio", D("4.00"), 1, D("4.00"))],
         CUSTOMER_REPORT_SCHEMA,
     )
-    added = as_tuples(add_to_groups(stored, delta, ("customer_id", "name"), keys_bound=3))
+    added = as_tuples(add_to_groups(stored, delta, ("customer_id", "name")))
     assert added == as_tuples(spark.createDataFrame(
         [(1, "Ana", D("10.00"), 2, D("5.00")), (None, None, D("5.00"), 2, D("2.50")),
          (2, None, D("2.00"), 1, D("2.00")), (3, "Caio", D("4.00"), 1, D("4.00"))],

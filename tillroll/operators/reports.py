@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import avg_ticket, money
 from tillroll.layout import SALES_COLUMNS
-from tillroll.storage import broadcast_when_small
 
 
 def _measures(total: str = "_total", count: str = "_count") -> list:
@@ -32,33 +31,27 @@ def _key_match(left: DataFrame, right: DataFrame, keys: tuple[str, ...]):
     return cond
 
 
-def _changed_keys(rows: DataFrame, keys: tuple[str, ...], keys_bound: int | None) -> DataFrame:
-    changed = rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    return changed if keys_bound is None else broadcast_when_small(changed, keys_bound)
+def _changed_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
 
 
-def replace_groups(
-    stored: DataFrame, new_rows: DataFrame, keys: tuple[str, ...], keys_bound: int | None = None
-) -> DataFrame:
+def replace_groups(stored: DataFrame, new_rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The stored report with every group that ``new_rows`` carries replaced
     by its new row(s); other groups pass through untouched. NULL keys match
-    each other. ``keys_bound`` bounds the new rows' count so the changed keys
-    can be broadcast and the stored report is filtered without a shuffle."""
-    changed = _changed_keys(new_rows, keys, keys_bound)
+    each other."""
+    changed = _changed_keys(new_rows, keys)
     kept = stored.join(changed, _key_match(stored, changed, keys), "left_anti")
     return kept.unionByName(new_rows.select(*stored.columns))
 
 
-def add_to_groups(
-    stored: DataFrame, delta: DataFrame, keys: tuple[str, ...], keys_bound: int | None = None
-) -> DataFrame:
+def add_to_groups(stored: DataFrame, delta: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Upsert the totals in ``delta`` into a stored report: groups it does not
     touch pass through as they are, touched groups get their stored and new
     totals added (avg_ticket recomputed), new groups are inserted."""
-    changed = _changed_keys(delta, keys, keys_bound)
+    changed = _changed_keys(delta, keys)
     touched = stored.join(changed, _key_match(stored, changed, keys), "left_semi")
     merged = merge_totals(touched.unionByName(delta.select(*stored.columns)), keys)
-    return replace_groups(stored, merged.select(*stored.columns), keys, keys_bound)
+    return replace_groups(stored, merged.select(*stored.columns), keys)
 
 
 def merge_totals(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.customers import CURRENT_COLUMNS, current_customers, merge_customers
 from tillroll.operators.reports import replace_groups
-from tillroll.storage import broadcast_when_small
 from tillroll.sinks.snapshots import latest_version, version_path
 
 PREFIX = "version"
@@ -20,8 +19,7 @@ class CustomerStore:
     into it and commits the result as the next version. Only keys present in
     the export can change: their stored rows are merged with the new rows,
     and every other row is copied through an anti join against the export's
-    keys (broadcast when their count allows). A merge stopped
-    midway leaves the previous version current. Merging an export again
+    keys. A merge stopped midway leaves the previous version current. Merging an export again
     changes nothing. Rows with a NULL key cannot be merged; each merge sets
     them aside under ``set_aside/version=<n>`` for review.
     """
@@ -44,10 +42,9 @@ class CustomerStore:
             merged = merge_customers(None, exports, landed).select(*CURRENT_COLUMNS)
         else:
             keys = exports.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-            bound = keys.count()
-            touched = stored.join(broadcast_when_small(keys, bound), "customer_id", "left_semi")
+            touched = stored.join(keys, "customer_id", "left_semi")
             changed = merge_customers(touched, exports, landed).select(*CURRENT_COLUMNS)
-            merged = replace_groups(stored.select(*CURRENT_COLUMNS), changed, ("customer_id",), bound)
+            merged = replace_groups(stored.select(*CURRENT_COLUMNS), changed, ("customer_id",))
         version = (latest_version(self.spark, self.root, PREFIX) or 0) + 1
         exports.where(F.col("customer_id").isNull()).write.mode("overwrite").parquet(
             version_path(f"{self.root}/set_aside", PREFIX, version)

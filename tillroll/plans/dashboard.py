@@ -58,12 +58,14 @@ def refresh_dashboard(
     product_search: str = "",
     n: int = 10,
     share_scale: int = 1,
+    missing_ok: bool = False,
 ) -> DashboardViews:
     """Reload both saved reports and compute every view: both searches, the
     two top-n lists, product shares over the searched products, and the KPIs
-    of the whole customer report (searches never apply to the KPIs)."""
-    customers = read_report(spark, customer_report_path, fmt, CUSTOMER_REPORT_SCHEMA, missing_ok=True)
-    products = read_report(spark, product_report_path, fmt, PRODUCT_REPORT_SCHEMA, missing_ok=True)
+    of the whole customer report (searches never apply to the KPIs).
+    A missing report raises FileNotFoundError; with ``missing_ok`` it counts as empty."""
+    customers = read_report(spark, customer_report_path, fmt, CUSTOMER_REPORT_SCHEMA, missing_ok)
+    products = read_report(spark, product_report_path, fmt, PRODUCT_REPORT_SCHEMA, missing_ok)
     return DashboardViews(
         customers=search_customers(customers, customer_search),
         top_customers=top_customers(customers, customer_search, n),

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.layout import PORTUGUESE_CUSTOMER_HEADERS, SALES_LAYOUT, SALES_LAYOUTS, Field
+from tillroll.layout import CUSTOMER_COLUMNS, PORTUGUESE_CUSTOMER_HEADERS, SALES_LAYOUT, SALES_LAYOUTS, Field
 from tillroll.operators import customer_summary, product_summary, sort_product_report, sort_report, valid_sales
 from tillroll.operators.cleaning import read_sales
 from tillroll.sinks import write_quarantine, write_report
 from tillroll.sources import read_customer_csv, scan_sales_text
-from tillroll.session import work_area
 from tillroll.storage import check_format, path_exists, remove_own_folder
 
 log = logging.getLogger("tillroll.etl")
@@ -58,22 +58,23 @@ def run_sales_etl(
     maps header names in the customer files to ours. The orphan and invalid counts are observed
     while the quarantine is written and logged as warnings.
 
-    The text is parsed once into a Parquet table in a working folder under
-    the session's shared checkpoint folder; the quarantine and both reports
-    read only the columns they need from it, and a lost executor costs a
-    re-read of that table, not a re-parse of the text. The folder is removed
-    when the run ends.
+    Customers and sales are parsed once into Parquet tables in a working folder
+    under ``output_root``, which every executor reaches anyway; the quarantine
+    and both reports read only the columns they need from them, and a lost
+    executor costs a re-read, not a re-parse. The folder is removed when the run
+    ends.
     """
     fmt = check_format(fmt)
     for path in (customers_path, sales_path):
         if not path_exists(spark, path):
             raise FileNotFoundError(f"input not found: {path}")
     root = output_root.rstrip("/")
-    customers = read_customer_csv(spark, customers_path, rename=customer_headers)
-    work = work_area(spark, "etl-sales")
+    exports = read_customer_csv(spark, customers_path, rename=customer_headers).select(*CUSTOMER_COLUMNS)
+    work = f"{root}/_work-{uuid.uuid4().hex}"
     try:
-        read_sales(scan_sales_text(spark, sales_path), layout).write.parquet(work)
-        sales = spark.read.parquet(work)
+        exports.write.parquet(f"{work}/customers")
+        read_sales(scan_sales_text(spark, sales_path), layout).write.parquet(f"{work}/sales")
+        customers, sales = (spark.read.parquet(f"{work}/{name}") for name in ("customers", "sales"))
         quarantine = f"{root}/{QUARANTINE_FOLDER}"
         counts = write_quarantine(sales, customers, quarantine, fmt)
         log.info("quarantine: %d orphan sales, %d invalid sales", counts["orphan"], counts["invalid"])

@@ -129,9 +129,8 @@ class IncrementalReports:
     Each update takes the batches committed since the stored report was
     written, summarises only their valid sales into a small delta table, and
     upserts it into the stored report as its next version: groups the delta
-    does not touch are copied through an anti join against the delta's keys
-    (broadcast when the delta is small, so the stored report is not
-    shuffled), touched groups get the delta's totals added. Rerunning after a
+    does not touch are copied through an anti join against the delta's keys,
+    touched groups get the delta's totals added. Rerunning after a
     stop picks up exactly the batches the stored version does not cover.
     """
 
@@ -155,7 +154,7 @@ class IncrementalReports:
         delta = self.spark.read.parquet(delta_dir)
         if covered:
             stored = self.spark.read.parquet(version_path(root, UPTO, covered))
-            merged = add_to_groups(stored, delta, tuple(keys), keys_bound=delta.count())
+            merged = add_to_groups(stored, delta, tuple(keys))
         else:
             merged = delta
         merged.select(*columns).write.mode("overwrite").parquet(version_path(root, UPTO, last))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions.parsing import blank_to_null, parse_birth_date, parse_id
 from tillroll.layout import CUSTOMER_COLUMNS
 from tillroll.storage import CSV_WRITE_OPTIONS as CSV_OPTIONS
-from tillroll.storage import broadcast_when_small
-
 
 
 def read_customers(rows: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
@@ -38,62 +38,56 @@ def read_customers(rows: DataFrame, rename: Mapping[str, str] | None = None) ->
     return rows.select(*[typed[c].alias(c) for c in CUSTOMER_COLUMNS], *extra)
 
 
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[Row]:
+    """Each different header line with the files that start with it."""
+    lines = (
+        spark.read.text(paths)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("at"))
+    )
+    first = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    return first.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+
+
+def _literal_path(uri: str) -> str:
+    """The path of a file as Spark reports it, with nothing left to expand."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(uri))
+
+
 def read_customer_csv(
     spark: SparkSession,
     path: str | Sequence[str],
-    columns: Sequence[str] = CUSTOMER_COLUMNS,
     multi_line: bool = False,
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read CRM CSV exports, binding columns by header name in every file.
 
-    Spark's CSV reader binds a schema by position, so a file whose columns are
-    reordered would have its values swapped. Here every record is read as
-    plain text cells; the header record of each file (the one whose cells are
-    exactly the expected names, in any order) gives that file's mapping, and
-    each data row takes its values through the mapping of its own file. The
-    mapping table holds one small row per file and is broadcast when the
-    file count allows. Types are declared, never
-    inferred. Returns the typed rows of :func:`read_customers` plus file_name.
+    Files may differ in the order of their columns, in the case of the names and
+    in the columns they have besides customer_id, name, birth_date and email. Files
+    with the same header line are read together, since Spark takes the names from
+    one file of a read. A file that lacks one of the four columns raises ValueError.
+    Returns the typed rows of :func:`read_customers`, the other columns as text
+    (NULL for files without them), and file_name, which replaces a column of that
+    name. Files without a line give no rows.
 
-    ``rename`` maps header names in the files to the names in ``columns``.
-    ``multi_line`` allows quoted values with line breaks, at the cost of
-    reading each file in one task.
+    ``rename`` maps header names in the files to ours. ``multi_line`` allows
+    quoted values with line breaks, at the cost of reading each file in one task.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    rename = dict(rename or {})
-    header_names = [next((k for k, v in rename.items() if v == c), c) for c in columns]
-    width = len(columns)
-    cells = [f"_c{i}" for i in range(width)]
-    schema = ", ".join(f"{c} string" for c in cells)
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("header", "false")
-        .option("multiLine", str(multi_line).lower())
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(paths)
-        .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"), *cells)
-    )
-    wanted = F.array_sort(F.array(*[F.lit(h) for h in header_names]))
-    is_header = F.array_sort(F.array(*[F.coalesce(F.col(c), F.lit("")) for c in cells])) == wanted
-    headers = (
-        raw.where(is_header)
-        .groupBy("_path")
-        .agg(*[F.first(c).alias(f"_h{i}") for i, c in enumerate(cells)])
-    )
-    headers = broadcast_when_small(headers, len(raw.inputFiles()))
-    data = raw.where(~is_header).join(headers, "_path", "left")
-
-    def pick(header: str) -> F.Column:
-        # A file with no header line is read in the default column order.
-        expr = None
-        for i, c in enumerate(cells):
-            cond = F.coalesce(F.col(f"_h{i}"), F.lit(header_names[i])) == header
-            expr = F.when(cond, F.col(c)) if expr is None else expr.when(cond, F.col(c))
-        return expr
-
-    bound = data.select(
-        *[pick(h).alias(c) for h, c in zip(header_names, columns)], "file_name"
-    )
-    return read_customers(bound)
+    names = {c: c for c in CUSTOMER_COLUMNS} | {k.lower(): v for k, v in (rename or {}).items()}
+    groups = _files_by_header(spark, paths)
+    reader = spark.read.options(**CSV_OPTIONS, header="true", multiLine=str(multi_line).lower())
+    rows = None
+    for group in groups:
+        alike = len(groups) == 1 and not multi_line
+        raw = reader.csv(paths if alike else [_literal_path(p) for p in group.paths])
+        raw = raw.withColumn("file_name", F.col("_metadata.file_name"))
+        columns = [names.get(c.strip().lower(), c) for c in raw.columns]
+        missing = [c for c in CUSTOMER_COLUMNS if c not in columns]
+        if missing:
+            raise ValueError(f"{unquote(group.paths[0])} has no column for {', '.join(missing)}")
+        raw = raw.toDF(*columns)
+        rows = raw if rows is None else rows.unionByName(raw, allowMissingColumns=True)
+    if rows is None:
+        rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*CUSTOMER_COLUMNS, "file_name")))
+    return read_customers(rows)

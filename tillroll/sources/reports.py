@@ -19,7 +19,9 @@ def read_report(
 
     Only the folder's data part files are read (``*.csv`` or ``*.parquet``),
     bound to the declared schema instead of guessing types per file; a CSV
-    header that disagrees with the schema raises rather than swapping columns.
+    header that disagrees with the schema raises rather than swapping columns, and
+    so does a malformed row. Names may hold line breaks, so a CSV part file is
+    read by one task, as one task wrote it.
     A missing folder raises FileNotFoundError, or with ``missing_ok`` gives an
     empty table with the declared columns.
     """
@@ -30,7 +32,7 @@ def read_report(
         raise FileNotFoundError(f"report folder not found: {path}")
     reader = spark.read.schema(schema).option("pathGlobFilter", f"*.{fmt}")
     if fmt == "csv":
-        reader = reader.options(**CSV_WRITE_OPTIONS).option("header", "true").option(
-            "enforceSchema", "false"
+        reader = reader.options(**CSV_WRITE_OPTIONS).options(
+            header="true", enforceSchema="false", multiLine="true", lineSep="\n", mode="FAILFAST"
         )
     return reader.format(fmt).load(path)
