@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tillroll.llm.nearest import nearest_vectors
+from tillroll.llm.nearest import Space, nearest_vectors, shelve
 from tillroll.llm.pages import extract_text, main_text
 from tillroll.llm.steps import send_code
 
@@ -41,3 +41,27 @@ def test_nearest_vectors_are_exact(spark):
         expected |= {(query, rank, k, -score) for rank, (score, k) in enumerate(scores, 1)}
     assert {tuple(x) for x in nearest_vectors(frame, k=5).collect()} == expected
     assert nearest_vectors(frame.where("false")).count() == 0
+
+
+def test_repeated_vectors_count_once(spark):
+    send_code(spark)
+    rows = [(k, [float(k), 1.0]) for k in range(1, 41)]
+    frame = spark.createDataFrame([*rows, *rows[15:25], *rows[15:25]], "vec_id long, embedding array<double>")
+    found = sorted(tuple(x)[:3] for x in nearest_vectors(frame, k=5).collect())
+    assert found == [
+        *((20, rank, 41 - rank) for rank in range(1, 6)),
+        *((40, rank, 40 - rank) for rank in range(1, 6)),
+    ]
+
+
+def test_every_vector_gets_a_shelf(spark):
+    send_code(spark)
+    filed = spark.range(20_000).selectExpr(
+        "int(id >= 13000) + int(id >= 16000) AS pivot", "double(id) AS distance", "id AS vec_id", "array(id) AS vector"
+    )
+    space = Space(20_000**2, 1, np.zeros((0, 1)), np.zeros(0, np.int64))
+    shelves = shelve(filed, space).collect()
+    assert sorted(x for row in shelves for x in np.frombuffer(row.ids, np.int64)) == list(range(20_000))
+    for row in shelves:
+        ids = np.frombuffer(row.ids, np.int64)
+        assert set((ids >= 13000).astype(int) + (ids >= 16000)) == {row.pivot}

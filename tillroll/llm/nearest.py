@@ -113,10 +113,10 @@ def shelve(filed: DataFrame, space: Space) -> DataFrame:
             cuts = [0, *(np.flatnonzero(np.diff(pivots)) + 1), len(pivots)]
             for start, end in zip(cuts[:-1], cuts[1:]):
                 for k in range(start, end, SHELF):
-                    part = table.slice(k, min(SHELF, end - k)).combine_chunks()
                     if not last and k + SHELF >= len(pivots):
-                        waiting[:] = part.to_batches()
+                        waiting[:] = table.slice(k).combine_chunks().to_batches()
                         return
+                    part = table.slice(k, min(SHELF, end - k)).combine_chunks()
                     apart = part["distance"].to_numpy()
                     rows = space.rows(part["vector"].combine_chunks())
                     row = (int(pivots[k]), apart[0], apart[-1], len(apart), part["vec_id"].to_numpy().tobytes(), apart.tobytes(), rows.tobytes())
@@ -220,13 +220,14 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFra
     ``vectors`` has vec_id and embedding; queries are the rows whose id ``every``
     divides. Returns query_id, rank from 1, vec_id and score, fewer ranks if there
     are fewer rows. Vectors of different sizes compare as if the shorter ended in
-    zeros; a repeated vec_id counts as one row that is never its own answer.
+    zeros; a repeated vec_id counts as one row that is never its own answer, with
+    the smallest of its vectors if they differ.
     """
-    whole = stored(whole_vectors(vectors), "vectors")
+    whole = stored(whole_vectors(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)
     length, size = whole.agg(F.max(square), F.max(F.size("vector"))).first()
     few = sampled(whole.withColumnRenamed("vec_id", "doc_id"), SAMPLE_VECTORS).toPandas()
-    few = few.drop_duplicates("doc_id").sort_values("doc_id")
+    few = few.sort_values("doc_id")
     sample = np.zeros((len(few), size or 0))
     for row, own in zip(sample, few["vector"]):
         row[: len(own)] = own
