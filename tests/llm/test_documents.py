@@ -138,6 +138,17 @@ def test_edited_texts_and_likeness(docs, nothing):
     assert edited_fingerprints(nothing).count() == 0
 
 
+def test_fingerprints_hold_all_of_a_long_text(spark):
+    words = [f"w{k}" for k in range(2000)]
+    rows = [(k, " ".join([*words[: 200 * k], "x", *words[200 * k + 1 :]])) for k in range(1, 9)]
+    found = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({x.fingerprint for x in found}) == len(rows)
+    for row in found:
+        assert 0.98 < row.near_next < 1
+        places = [int(x.split(":")[0]) for x in row.fingerprint.split(" ")]
+        assert places == sorted(set(places)) and places[0] < 5 and places[-1] > 1990
+
+
 def test_languages(docs, nothing):
     languages = learn_languages(docs.where("doc_id in (1, 3)"))
     found = {x.doc_id: x for x in identify(docs, languages).collect()}

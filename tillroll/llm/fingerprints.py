@@ -12,7 +12,6 @@ from tillroll.llm.steps import stored
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
 WINDOW = 5  # words in an anchor
 NO_ID = -(1 << 63)  # stands for a null document id, last in descending order
-KEPT = 64  # anchors in a fingerprint
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -50,15 +49,15 @@ def anchors(text: Column) -> Column:
     return _with(found, lambda x: F.when(F.size(x) > 0, x).otherwise(whole))
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct anchor hashes, at most 64: an unbiased pick of them all."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, KEPT)
+def fingerprint(places: Column, hashes: Column) -> Column:
+    """All anchors of a text as ``at:hash``, space-joined in text order."""
+    written = F.zip_with(places, hashes, lambda at, x: F.concat(at.cast("string"), F.lit(":"), x.cast("string")))
+    return F.array_join(written, " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors, 0 to 1, from two sketches."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    return F.size(F.array_intersect(smallest, F.array_intersect(a, b))) / F.size(smallest)
+    """Share of common anchors among the different ones of two texts, 0 to 1."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
 def following(keys: DataFrame) -> DataFrame:
@@ -87,8 +86,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     In the copy the last half of the characters, rounded down, gives way to as many
     from the start of the next document by descending doc_id, or all it has; the
     last takes from the first. Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next, the likeness of the fingerprint
-    to the copy's and to the next document's.
+    edited_fingerprint, near_edited and near_next, the likeness of the text to the
+    copy and to the next document. A fingerprint has every anchor with its place.
 
     A null text is an empty one. Equal rows share their next document, which is the
     next different row; rows of one id with different texts follow each other; a null
@@ -105,26 +104,25 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         F.col("next.id").alias("next_id"),
         F.col("next.hash").alias("next_hash"),
     )
-    # dealt out once for both uses below
-    rows = rows.withColumn("sketch", sketch(F.col("text"))).repartition("id", "hash")
+    # dealt out once for both uses below, without the anchors, which take about as much room as the text
+    rows = rows.repartition("id", "hash")
     given = (
         rows.dropDuplicates(["id", "hash"])
         .join(pairs, (F.col("id") == F.col("next_id")) & (F.col("hash") == F.col("next_hash")))
-        .select("to_id", "to_hash", "half", F.left("text", F.col("half")).alias("start"), F.col("sketch").alias("next_sketch"))
+        .select("to_id", "to_hash", "half", F.left("text", F.col("half")).alias("start"), anchors(F.col("text"))["hash"].alias("next_hashes"))
     )
     edited = F.concat(F.left("text", F.length("text") - F.col("half")), "start")
     joined = rows.join(given, (F.col("id") == F.col("to_id")) & (F.col("hash") == F.col("to_hash")))
-    as_text = lambda x: F.array_join(x.cast("array<string>"), " ")
     return (
-        joined.select("id", F.length("text").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-        .withColumn("edited_sketch", sketch(F.col("edited")))
+        joined.select("id", F.length("text").alias("n_chars"), "text", "next_hashes", edited.alias("edited"))
+        .withColumns({"anchors": anchors(F.col("text")), "edited_anchors": anchors(F.col("edited"))})
         .select(
             F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
             F.col("n_chars").cast("long").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
-            as_text(F.col("sketch")).alias("fingerprint"),
-            as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-            likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-            likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+            fingerprint(F.col("anchors.at"), F.col("anchors.hash")).alias("fingerprint"),
+            fingerprint(F.col("edited_anchors.at"), F.col("edited_anchors.hash")).alias("edited_fingerprint"),
+            likeness(F.col("anchors.hash"), F.col("edited_anchors.hash")).alias("near_edited"),
+            likeness(F.col("anchors.hash"), F.col("next_hashes")).alias("near_next"),
         )
     )
