@@ -210,6 +210,20 @@ def test_personal_data(spark, docs, nothing):
     assert clean[2].text is None and find_personal_data(nothing, field).count() == 0
 
 
+# The numbers and addresses below are made up for the test.
+@pytest.mark.parametrize("again", ["again {0}, {0} or {0}", "order 77{0}"])
+def test_repeats_are_found_whatever_the_other_texts_hold(spark, again):
+    numbers = [f"555-{k}" for k in range(1000, 7000)]
+    rows = [(k, f"Call +1 (017) {x}, {again.format(x if 'again' in again else k + 10_000)}.") for k, x in enumerate(numbers)]
+    rows.append((-1, "First 555-7713, 555-7713; then +1 (017) 555-7713, order 8812345, 555-7713 and 555-7713"))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    field = fit_field(texts)
+    clean = {x.doc_id: x.text for x in redact(texts, field).collect()}
+    assert clean[-1] == "First <phone>, <phone>; then <phone>, order 8812345, <phone> and <phone>"
+    expected = "again <phone>, <phone> or <phone>" if "again" in again else "order 7710005"
+    assert clean[5] == f"Call <phone>, {expected}."
+
+
 def test_patterns_equal_plain_expressions():
     random = np.random.default_rng(5)
     for _ in range(3000):

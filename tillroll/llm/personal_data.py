@@ -20,12 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.steps import sampled
-
 KINDS = ("email", "ip", "card", "phone")
 NOTHING = len(KINDS)  # the label of a candidate that is no personal data
 LABELS = len(KINDS) + 1
-SAMPLE_DOCS = 4000  # documents whose pattern matches fit the field, at most
 PASSES = 12
 SHAPES = 128
 
@@ -89,7 +86,7 @@ class Nodes(NamedTuple):
     labels: np.ndarray  # of pattern matches; -1 for candidates
     shapes: np.ndarray
     near: np.ndarray  # (edges, 2): neighbours
-    far: np.ndarray  # (edges, 2): each mention and the one before it with the same key
+    far: np.ndarray  # (edges, 2): each mention and a sure one with the same key, else the one before
 
 
 def nodes_of(text: str, base: list[Span]) -> Nodes | None:
@@ -111,17 +108,24 @@ def nodes_of(text: str, base: list[Span]) -> Nodes | None:
     if not found:
         return None
     every = sorted(taken + found)
-    last: dict[str, int] = {}
-    far, shapes = [], []
-    for i, (start, end, _) in enumerate(every):
+    keys, shapes = [], []
+    for start, end, _ in every:
         own = text[start:end]
         digits = _NOT_DIGITS.sub("", own)
         letters = any(x.isalpha() for x in own)
-        key = own.partition("@")[0].lower().strip(".") if letters else digits[-7:]
-        if key in last:
-            far.append((last[key], i))
-        last[key] = i
+        keys.append(own.partition("@")[0].lower().strip(".") if letters else digits[-7:])
         shapes.append(min(len(digits), 20) // 2 + 16 * ("." in own) + 32 * (own[0] == "+") + 64 * letters)
+    sure: dict[str, int] = {}
+    for i, (key, (_, _, label)) in enumerate(zip(keys, every)):
+        if label >= 0:
+            sure.setdefault(key, i)
+    last: dict[str, int] = {}
+    far = []
+    for i, key in enumerate(keys):
+        other = sure.get(key, last.get(key, i))
+        if other != i:
+            far.append((other, i))
+        last[key] = i
     near = np.column_stack([np.arange(len(every) - 1), np.arange(1, len(every))])
     return Nodes(
         [x[:2] for x in every], np.array([x[2] for x in every]), np.array(shapes), near, np.array(far, int).reshape(-1, 2)
@@ -136,10 +140,12 @@ class Field(NamedTuple):
     far: np.ndarray
 
 
-def fit_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Field:
-    """Potentials from how often shapes and label pairs meet in a sample of texts,
-    each factor by itself (piecewise). Pattern matches are the labels; candidates
-    count as nothing. Pairs of one mention never met so far stay very unlikely."""
+def fit_field(docs: DataFrame) -> Field:
+    """Potentials from how often shapes and label pairs meet in all texts, each factor
+    by itself (piecewise). Pattern matches are the labels; candidates count as nothing,
+    but for those that repeat a pattern match, which are what the field has to find and
+    so are left out. Two labels for one mention stay less likely than anything that its
+    shape and neighbours can say."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape, near, far = np.zeros((SHAPES, LABELS)), np.zeros((LABELS, LABELS)), np.zeros((LABELS, LABELS))
@@ -150,14 +156,21 @@ def fit_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Field:
                 nodes = nodes_of(text, base)
                 if nodes is None:
                     continue
-                labels = np.where(nodes.labels < 0, NOTHING, nodes.labels)
-                np.add.at(shape, (nodes.shapes, labels), 1)
-                np.add.at(near, tuple(labels[nodes.near.T]), 1)
-                np.add.at(far, tuple(labels[nodes.far.T]), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([x.ravel() for x in (shape, near, far)])])], ["counts"])
-
-    rows = sampled(docs, sample_docs).select("text").mapInArrow(count, "counts array<double>").collect()
-    total = np.sum([x.counts for x in rows], axis=0) if rows else np.zeros((SHAPES + 2 * LABELS) * LABELS)
+                known = nodes.labels >= 0
+                labels = np.where(known, nodes.labels, NOTHING)
+                counted = np.ones(len(labels), bool)
+                counted[nodes.far[known[nodes.far].any(1)]] = False
+                counted |= known
+                np.add.at(shape, (nodes.shapes[counted], labels[counted]), 1)
+                for pairs_met, edges in ((near, nodes.near), (far, nodes.far)):
+                    np.add.at(pairs_met, tuple(labels[edges[counted[edges].all(1)].T]), 1)
+        counts = np.concatenate([x.ravel() for x in (shape, near, far)])
+        met = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), pa.array(counts[met])], ["place", "n"])
+
+    total = np.zeros((SHAPES + 2 * LABELS) * LABELS)
+    for row in docs.select("text").mapInArrow(count, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        total[row.place] = row.n
     shape, near, far = np.split(total, [SHAPES * LABELS, (SHAPES + LABELS) * LABELS])
 
     def pairs(counts: np.ndarray, least: float) -> np.ndarray:
@@ -166,14 +179,14 @@ def fit_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Field:
         return np.log(counts * counts.sum() / np.outer(counts.sum(0), counts.sum(1)))
 
     seen = shape.reshape(SHAPES, LABELS) + np.where(np.arange(LABELS) == NOTHING, 1.0, 0.01)
-    return Field(np.log(seen / seen.sum(1, keepdims=True)), pairs(near, 1.0), pairs(far, 1e-6))
+    return Field(np.log(seen / seen.sum(1, keepdims=True)), pairs(near, 1.0), pairs(far, 1e-6 / (1 + shape.sum()) ** 3))
 
 
 def judge(nodes: Nodes, field: Field) -> np.ndarray:
     """The likeliest label of every node after loopy message passing."""
     own = field.shape[nodes.shapes]
     known = nodes.labels >= 0
-    own[known] = -50.0
+    own[known] = -1000.0
     own[known, nodes.labels[known]] = 0.0
     ends = np.concatenate([nodes.near, nodes.far])
     pull = np.concatenate([np.repeat(field.near[None], len(nodes.near), 0), np.repeat(field.far[None], len(nodes.far), 0)])
