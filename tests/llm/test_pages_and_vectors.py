@@ -19,6 +19,22 @@ def test_articles_lose_all_around_them():
         assert main_text(broken) == ""
 
 
+def test_names_of_frames_do_not_drop_the_article():
+    story = f"<h1>The new bridge</h1><p>{LONG}<p>{LONG}"
+    text = f"The new bridge\n{LONG}\n{LONG}"
+    for page in (
+        f'<div class="elementor-widget-container">{story}</div>',
+        f'<div class="has-sidebar">{story}<div class="sidebar">Our other pages</div></div>',
+        f'<main class="site notice-enabled">{story}</main>',
+        f'<div class="has-sidebar"><article class="comments-open">{story}</article></div>',
+    ):
+        assert main_text(page + f'<div class="comment-list"><article class="comment"><p>{LONG * 9}</article></div>') == text
+
+
+def test_elements_end_at_any_depth():
+    assert main_text(f"<nav>{'<ul><li>Home' * 500}</nav><article><p>{LONG}</article>") == LONG
+
+
 def test_pages_keep_their_rows(spark):
     send_code(spark)
     rows = [(1, "u", f"<article><p>{LONG}</article>"), (1, None, None), (None, "v", "")]

@@ -28,13 +28,23 @@ NESTED = frozenset(
     "article aside dialog div footer form header main menu nav section ul ol table fieldset details figure blockquote".split()
 )
 APART = frozenset("aside dialog footer form menu nav".split())
-# Words in class, id or role that mark a part as no article text.
+# Words in class, id or role that mark a part as no article text, unless it is an
+# article element or holds so much plain text that it must be a frame around one.
 HINTS = re.compile(
     r"(?:^|[\s_\"'=-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|"
     r"footer|gdpr|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|"
     r"share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?=$|[\s_\"'-])",
     re.I,
 )
+# Whole names of parts that are no article text however much they hold.
+NEVER = re.compile(
+    r"(?:^|[\s\"'=])(?:comments?|replies|disqus|cookies?|consent|gdpr)"
+    r"(?:[_-](?:area|banner|bar|body|box|consent|content|list|notice|popup|section|text|thread|wrapper|[0-9]+))*(?=$|[\s\"'])",
+    re.I,
+)
+LONG_PART = 60  # words outside links that make a marked part a frame
+MAIN_PART = 20  # the same where they are half of the page or more
+FEW_LINKS = 0.2  # share of linked words in a frame, at most
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*+\"|'[^']*+'|[^\s>]++)", re.I)
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -92,6 +102,8 @@ LABELLED_BLOCKS = """
   3  0   1 99  45  0  0 0  1
   5  0   4 90  90  0  0 0  1
   1  0  40  0  66  0  0 0  1
+  4  0   0  0  60  0  0 0  1
+  3  0   0  0  22  0  0 0  1
 """
 
 
@@ -103,21 +115,29 @@ class Block(NamedTuple):
     apart: bool
 
 
+OUTSIDE = ("", False, False, -1)  # where no element is open
+
+
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and
     white space made single. Tags left open or closed twice do no harm."""
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in an article, apart
-    own_mark = in_link = False
+    stack: list[tuple[str, bool, bool, int]] = []  # open elements: name, in an article, apart, marked part
+    places: dict[str, list[int]] = {}  # of the open elements of each name in the stack
+    marked: list[list[int]] = []  # first block and end of each part with a word of HINTS
+    within: list[int] = []  # the marked part of each block, or -1
+    own_apart = in_link = False
+    own_part = -1
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, article, apart = stack[-1] if stack else ("", False, False)
+            _, article, apart, part = stack[-1] if stack else OUTSIDE
             in_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append(Block(text, text.count(" ") + 1, in_links, article, apart or own_mark))
+            blocks.append(Block(text, text.count(" ") + 1, in_links, article, apart or own_apart))
+            within.append(part if own_part < 0 else own_part)
         parts.clear()
         linked.clear()
 
@@ -143,21 +163,50 @@ def read_blocks(page: str) -> list[Block]:
             continue
         end_block()
         in_link = False
-        marked = not closing and "=" in match[4] and any(HINTS.search(x[0]) for x in _MARKS.finditer(match[4]))
-        own_mark = marked and name not in NESTED
-        if name in NESTED and not closing:
-            _, article, apart = stack[-1] if stack else ("", False, False)
-            apart = apart or marked or name in APART or (name == "header" and not article)
-            stack.append((name, article or name in ("article", "main"), apart))
-        elif name in NESTED:
-            for k in range(len(stack) - 1, max(-1, len(stack) - 100), -1):
-                if stack[k][0] == name:
-                    del stack[k:]
-                    break
+        marks = [x[0] for x in _MARKS.finditer(match[4])] if not closing and "=" in match[4] else []
+        never = any(map(NEVER.search, marks))
+        hinted = not never and any(map(HINTS.search, marks))
+        own_apart, own_part = never and name not in NESTED, -1
+        if name not in NESTED:
+            if hinted:
+                own_part = len(marked)
+                marked.append([len(blocks), len(blocks) + 1])
+        elif not closing:
+            _, article, apart, part = stack[-1] if stack else OUTSIDE
+            apart = apart or never or name in APART or (name == "header" and not article)
+            if name in ("article", "main"):
+                article, part = True, -1
+            elif hinted:
+                part = len(marked)
+                marked.append([len(blocks), -1])
+            places.setdefault(name, []).append(len(stack))
+            stack.append((name, article, apart, part))
+        elif places.get(name):
+            for _ in range(len(stack) - places[name][-1]):
+                inner, _, _, part = stack.pop()
+                places[inner].pop()
+                if part >= 0 and (not stack or stack[-1][3] != part):
+                    marked[part][1] = len(blocks)
     if at < len(page):
         add(page[at:])
     end_block()
-    return blocks
+    return without_frames(blocks, within, marked)
+
+
+def without_frames(blocks: list[Block], within: list[int], marked: list[list[int]]) -> list[Block]:
+    """Set ``apart`` for the blocks of marked parts that are no frame of an article."""
+    if not marked:
+        return blocks
+    words = np.cumsum([0, *(x.words for x in blocks)])
+    linked = np.cumsum([0, *(x.linked for x in blocks)])
+    whole = sum(x.words - x.linked for x in blocks if not x.apart)
+    frame = []
+    for start, end in marked:
+        end = len(blocks) if end < 0 else min(end, len(blocks))
+        own, links = words[end] - words[start], linked[end] - linked[start]
+        plain = own - links
+        frame.append(links <= FEW_LINKS * own and (plain >= LONG_PART or plain >= max(MAIN_PART, whole / 2)))
+    return [x if part < 0 or frame[part] else x._replace(apart=True) for x, part in zip(blocks, within)]
 
 
 def describe(blocks: list[Block]) -> np.ndarray:
