@@ -186,6 +186,13 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert kept.columns == docs.columns and near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (2, b + " more"), (None, c), (None, c + " more"), (None, a + " more"), (1, a)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4).collect()
+    assert sorted((x.doc_id or 0, x.text[0]) for x in kept) == [(0, "c"), (1, "a"), (1, "b")]
+
+
 def test_large_groups_are_dealt_in_tiles(spark, docs, monkeypatch):
     from tillroll.llm import near_duplicates as module
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -277,17 +277,9 @@ def verified_edges(docs: DataFrame, members: DataFrame, width: int, percent: int
     return in_tiles(sets, "family", FAMILY_SLOT).mapInArrow(verify, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The group of every document of ``docs`` (doc_id, text).
-
-    Documents are linked if their sets of ``width``-word shingles share ``percent`` per
-    cent of their union. Returns doc_id, n_shingles, component_id (the smallest id
-    reachable over links, or its own) and kept, true for the document of that id.
-
-    A text with fewer words is one shingle; a null text or one without words has none
-    and is linked with nothing. Repeated rows are each returned with the same group.
-    A null id is never the smallest unless a group has no other; it is kept then.
-    """
+def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, text_hash and n_shingles of every document, and ``first``, the doc_id
+    and text_hash of the one that stands for its group: that of the smallest id."""
     signed = stored(signatures(docs, width), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_hash")).alias("first"),
@@ -300,20 +292,43 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
     members = ids.join(families, "node").select("node", "doc_id", "text_hash", F.col("root").alias("family"))
     groups = connected_components(verified_edges(docs, stored(members, "members"), width, percent))
-    rooted = ids.join(groups, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
-    least = rooted.groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("component_id"))
-    labels = rooted.join(least, F.col("root") == F.col("of")).select(F.col("node").alias("of_node"), "component_id")
-    component: Column = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    rooted = nodes.select("node", "first").join(groups, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
+    least = rooted.groupBy(F.col("root").alias("of")).agg(F.min("first").alias("least"))
+    labels = rooted.join(least, F.col("root") == F.col("of")).select(F.col("node").alias("of_node"), "least")
+    chosen = lambda name: F.when(F.col("node").isNull(), F.col(name)).otherwise(F.col("least")[name]).alias(name)
     return (
-        signed.select("doc_id", "n_shingles", "node")
+        signed.select("doc_id", "text_hash", "n_shingles", "node")
         .join(labels, F.col("node") == F.col("of_node"), "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        .select("doc_id", "text_hash", "n_shingles", F.struct(chosen("doc_id"), chosen("text_hash")).alias("first"))
+    )
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The group of every document of ``docs`` (doc_id, text).
+
+    Documents are linked if their sets of ``width``-word shingles share ``percent`` per
+    cent of their union. Returns doc_id, n_shingles, component_id (the smallest id
+    reachable over links, or its own) and kept, true for the document of that id.
+
+    A text with fewer words is one shingle; a null text or one without words has none
+    and is linked with nothing. Repeated rows are each returned with the same group.
+    A null id is never the smallest unless a group has no other; it is kept then.
+    """
+    component = F.col("first.doc_id")
+    return grouped(docs, width, percent).select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group, all columns as they are. Of rows that
-    share the kept id one stays; rows without an id stay if no other of their group has one."""
-    kept = near_duplicates(docs, width, percent).where("kept").select("doc_id").distinct()
-    known = docs.join(kept.where("doc_id is not null"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.where("doc_id is null"))
+    """``docs`` with one document of each group, all columns as they are. It is told by
+    its id and text, so ids may be null or shared; of rows that share both one stays."""
+    first = F.col("first.doc_id"), F.col("first.text_hash")
+    kept = (
+        grouped(docs, width, percent)
+        .where(F.col("doc_id").eqNullSafe(first[0]) & (F.col("text_hash") == first[1]))
+        .select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    )
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    return rows.join(kept.distinct(), same, "left_semi").dropDuplicates(["id", "hash"]).select("doc.*")
