@@ -45,6 +45,12 @@ CASES = {
     "reloaded_report": (jobs.read_report_job, sql.CUSTOMER_SUMMARY_SQL),
     "late_files": (w.late_deliveries, sql.LATE_SALES_FILES_SQL),
     "resent_files": (w.resent_deliveries, sql.RESENT_SALES_FILES_SQL),
+    "bought_together": (w.cross_selling, sql.BOUGHT_TOGETHER_SQL),
+    "retention": (w.returning_customers, sql.CUSTOMER_RETENTION_SQL),
+    "restatement": (w.restated_revenue, sql.REVENUE_RESTATEMENT_SQL),
+    "missing_days": (w.missing_deliveries, sql.MISSING_STORE_DAYS_SQL),
+    "customer_history": (jobs.customer_history_job, sql.CUSTOMER_HISTORY_SQL),
+    "orphan_recheck": (jobs.orphan_recheck_job, sql.ORPHAN_RECHECK_SQL),
     "store_days": (w.store_day_report, sql.STORE_DAY_REVENUE_SQL),
 }
 

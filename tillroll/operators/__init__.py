@@ -1,8 +1,10 @@
 """DataFrame operators of the sales job. Each takes and returns DataFrames."""
 
+from tillroll.operators.buying import bought_together, customer_retention
 from tillroll.operators.cleaning import clean_amounts, clean_dates, clean_ids, read_sales
 from tillroll.operators.customers import (
     current_customers,
+    customer_versions,
     duplicate_customer_keys,
     merge_customers,
 )
@@ -14,7 +16,13 @@ from tillroll.operators.explore import (
     top_customers,
     top_products,
 )
-from tillroll.operators.inbox import late_sales_files, resent_sales_files, store_day_revenue
+from tillroll.operators.inbox import (
+    late_sales_files,
+    missing_store_days,
+    resent_sales_files,
+    revenue_restatement,
+    store_day_revenue,
+)
 from tillroll.operators.quality import (
     customer_keys,
     invalid_sales,
@@ -37,18 +45,22 @@ from tillroll.operators.reports import (
 from tillroll.operators.union import union_parts
 
 __all__ = [
+    "bought_together",
     "clean_amounts",
     "clean_dates",
     "clean_ids",
     "current_customers",
     "customer_keys",
+    "customer_retention",
     "customer_summary",
     "customer_summary_latest",
+    "customer_versions",
     "duplicate_customer_keys",
     "enrich_sales",
     "invalid_sales",
     "late_sales_files",
     "merge_customers",
+    "missing_store_days",
     "orphan_invalid_sales",
     "orphan_sales",
     "overall_kpis",

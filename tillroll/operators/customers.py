@@ -1,14 +1,16 @@
-"""The customer dimension: repeated keys and the current customer table."""
+"""The customer dimension: repeated keys, the current customer table and its history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.layout import CUSTOMER_COLUMNS
 
 # Columns a stored customer table keeps to decide later merges.
 CURRENT_COLUMNS = (*CUSTOMER_COLUMNS, "file_name", "landed_at", "row_no")
+# Columns of a stored customer history; seen lists the export rows behind a version.
+HISTORY_COLUMNS = (*CUSTOMER_COLUMNS, "valid_from", "valid_to", "seen")
 
 
 def duplicate_customer_keys(rows: DataFrame) -> DataFrame:
@@ -52,6 +54,14 @@ def _with_landing(rows: DataFrame, landed: DataFrame) -> DataFrame:
     return rows.where(F.col("customer_id").isNotNull()).join(times, "file_name", "left")
 
 
+def _candidates(exports: DataFrame, landed: DataFrame | None) -> DataFrame:
+    if "landed_at" not in exports.columns:
+        if landed is None:
+            raise ValueError("exports need landed_at, or pass the landed files")
+        exports = _with_landing(exports, landed)
+    return exports.where(F.col("customer_id").isNotNull()).select(*CURRENT_COLUMNS)
+
+
 def merge_customers(current: DataFrame | None, exports: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Merge typed export rows into the current customer table.
 
@@ -64,11 +74,7 @@ def merge_customers(current: DataFrame | None, exports: DataFrame, landed: DataF
     order, all at once, or one of them again gives the same table. Keys not
     in the new exports keep their row; nobody is deleted.
     """
-    if "landed_at" not in exports.columns:
-        if landed is None:
-            raise ValueError("exports need landed_at, or pass the landed files")
-        exports = _with_landing(exports, landed)
-    candidates = exports.where(F.col("customer_id").isNotNull()).select(*CURRENT_COLUMNS)
+    candidates = _candidates(exports, landed)
     if current is not None:
         candidates = candidates.unionByName(current.select(*CURRENT_COLUMNS))
     rank = F.struct("landed_at", "file_name", "row_no")
@@ -83,3 +89,41 @@ def merge_customers(current: DataFrame | None, exports: DataFrame, landed: DataF
 def current_customers(table: DataFrame) -> DataFrame:
     """The published columns of a merged customer table."""
     return table.select(*CUSTOMER_COLUMNS, "file_name")
+
+
+def customer_versions(history: DataFrame | None, exports: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """Merge typed export rows into a customer history.
+
+    A customer's state at a landing time is their row in the file landed then: the
+    greatest file_name if there are several, and in it the highest row_no. One row
+    for each version, an unbroken run of states with equal name, birth_date and
+    email (text compares exactly, NULL equals NULL). valid_from is the landing time
+    of the first of them, valid_to that of the next version, NULL for the current
+    one. Missing from an export ends nothing.
+
+    Every version remembers the rows it was seen in, so exports may come one by one
+    or all at once, in any order, and again. Only one row for each customer and
+    landing time is ever grouped by customer.
+    """
+    rows = _candidates(exports, landed)
+    if history is not None:
+        seen = history.select(*CUSTOMER_COLUMNS, F.explode("seen").alias("at")).select(*CUSTOMER_COLUMNS, "at.*")
+        rows = rows.unionByName(seen)
+    values = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
+    last = F.max_by(F.struct(*values, "file_name", "row_no"), F.struct("file_name", "row_no"))
+    states = rows.groupBy("customer_id", "landed_at").agg(last.alias("state"))
+    by_time = Window.partitionBy("customer_id").orderBy("landed_at")
+    state = F.struct(*[F.col(f"state.{c}") for c in values])
+    changed = (F.row_number().over(by_time) == 1) | ~state.eqNullSafe(F.lag(state).over(by_time))
+    return (
+        states.withColumn("changed", changed)
+        .withColumn("version", F.count_if("changed").over(by_time))
+        .groupBy("customer_id", "version")
+        .agg(
+            F.min("landed_at").alias("valid_from"),
+            F.any_value(state).alias("state"),
+            F.collect_list(F.struct("state.file_name", "landed_at", "state.row_no")).alias("seen"),
+        )
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("version")))
+        .select("customer_id", "state.*", "valid_from", "valid_to", "seen")
+    )

@@ -1,11 +1,19 @@
-"""The current customer table, kept as committed versions under one folder."""
+"""The current customer table and its history, kept as committed versions under one
+folder each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.customers import CURRENT_COLUMNS, current_customers, merge_customers
+from tillroll.layout import CUSTOMER_COLUMNS
+from tillroll.operators.customers import (
+    CURRENT_COLUMNS,
+    HISTORY_COLUMNS,
+    current_customers,
+    customer_versions,
+    merge_customers,
+)
 from tillroll.operators.reports import replace_groups
 from tillroll.sinks.snapshots import latest_version, version_path
 
@@ -24,6 +32,9 @@ class CustomerStore:
     them aside under ``set_aside/version=<n>`` for review.
     """
 
+    columns = CURRENT_COLUMNS
+    combine = staticmethod(merge_customers)
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -39,12 +50,12 @@ class CustomerStore:
         ``landed`` to look landing times up); returns the new version."""
         stored = self._stored()
         if stored is None:
-            merged = merge_customers(None, exports, landed).select(*CURRENT_COLUMNS)
+            merged = self.combine(None, exports, landed).select(*self.columns)
         else:
             keys = exports.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
             touched = stored.join(keys, "customer_id", "left_semi")
-            changed = merge_customers(touched, exports, landed).select(*CURRENT_COLUMNS)
-            merged = replace_groups(stored.select(*CURRENT_COLUMNS), changed, ("customer_id",))
+            changed = self.combine(touched, exports, landed).select(*self.columns)
+            merged = replace_groups(stored.select(*self.columns), changed, ("customer_id",))
         version = (latest_version(self.spark, self.root, PREFIX) or 0) + 1
         exports.where(F.col("customer_id").isNull()).write.mode("overwrite").parquet(
             version_path(f"{self.root}/set_aside", PREFIX, version)
@@ -65,3 +76,23 @@ class CustomerStore:
                 [], "customer_id bigint, name string, birth_date date, email string, file_name string"
             )
         return current_customers(stored)
+
+
+class CustomerHistory(CustomerStore):
+    """Every customer's past names, birth dates and e-mails with their validity.
+
+    Merging works as for the current table: an export's customers have their
+    versions derived anew, all others are copied.
+    """
+
+    columns = HISTORY_COLUMNS
+    combine = staticmethod(customer_versions)
+
+    def table(self) -> DataFrame:
+        """customer_id, name, birth_date, email, valid_from, valid_to."""
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame(
+                [], "customer_id bigint, name string, birth_date date, email string, valid_from timestamp, valid_to timestamp"
+            )
+        return stored.select(*CUSTOMER_COLUMNS, "valid_from", "valid_to")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tillroll.layout import CUSTOMER_REPORT_SCHEMA, PRODUCT_REPORT_SCHEMA, SALES_SCHEMA
 from tillroll.plans import warehouse as w
-from tillroll.plans.customer_store import CustomerStore
+from tillroll.plans.customer_store import CustomerHistory, CustomerStore
 from tillroll.plans.dashboard import refresh_dashboard
 from tillroll.plans.etl import build_reports
+from tillroll.plans.orphans import OrphanQuarantine
 from tillroll.session import work_area
 from tillroll.sinks import write_quarantine, write_report
 from tillroll.sinks.quarantine import INVALID_FOLDER, ORPHAN_FOLDER
-from tillroll.sources import landed_files, read_report
+from tillroll.operators import read_sales
+from tillroll.sources import landed_files, read_report, sale_lines
 
 
 def customer_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,6 +33,33 @@ def customer_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.table()
 
 
+def _in_two_parts(landed: DataFrame) -> list[DataFrame]:
+    """The listing as it stood half-way through its time, and all of it."""
+    time = F.unix_micros("landed_at")
+    half = landed.select((F.min(time) + (F.max(time) - F.min(time)) / 2).alias("half")).scalar()
+    return [landed.where(time <= half), landed]
+
+
+def customer_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build a stored customer history from the exports of the first half of the
+    time, then merge all exports into it."""
+    store = CustomerHistory(spark, work_area(spark, "customer-history"))
+    exports = w.customers(spark, base_dir)
+    for landed in _in_two_parts(landed_files(spark, base_dir)):
+        store.merge(exports.join(landed.select("file_name", "landed_at"), "file_name"))
+    return store.table()
+
+
+def orphan_recheck_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine the orphan sales of the first half of the time, then take in all
+    other files and release the sales whose customer has arrived."""
+    store = OrphanQuarantine(spark, work_area(spark, "orphans"))
+    sales = read_sales(sale_lines(spark, base_dir), keep=("file_name", "line_no"))
+    for landed in _in_two_parts(landed_files(spark, base_dir)):
+        store.run(landed, sales, w.customers(spark, base_dir))
+    return store.table()
+
+
 def write_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the customer report as CSV and read the folder back."""
     folder = work_area(spark, "customer-report-csv")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tillroll import layout
 from tillroll.operators import (
+    bought_together,
     clean_amounts,
     clean_dates,
     clean_ids,
+    customer_retention,
     customer_summary,
     customer_summary_latest,
     duplicate_customer_keys,
@@ -41,7 +43,13 @@ from tillroll.operators import (
     warn_on_quality,
 )
 from tillroll.operators.customers import current_customers
-from tillroll.operators.inbox import late_sales_files, resent_sales_files, store_day_revenue
+from tillroll.operators.inbox import (
+    late_sales_files,
+    missing_store_days,
+    resent_sales_files,
+    revenue_restatement,
+    store_day_revenue,
+)
 from tillroll.sources import customer_rows, cut_fields, landed_files, read_customers, sale_lines
 
 # Searches the dashboard jobs run by default.
@@ -197,3 +205,24 @@ def store_day_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per store and business day, each delivered sale counted once."""
     parsed = read_sales(sale_lines(spark, base_dir), keep=("file_name", "line_no"))
     return store_day_revenue(landed_files(spark, base_dir), parsed)
+
+
+def cross_selling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product, the ten others its buyers are most drawn to."""
+    return bought_together(sales(spark, base_dir))
+
+
+def returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each later one."""
+    return customer_retention(sales(spark, base_dir))
+
+
+def restated_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's revenue by the month in which its sales files landed."""
+    parsed = read_sales(sale_lines(spark, base_dir), keep=("file_name",))
+    return revenue_restatement(parsed, landed_files(spark, base_dir))
+
+
+def missing_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of days for which a store delivered no sales file."""
+    return missing_store_days(landed_files(spark, base_dir))

@@ -327,3 +327,93 @@ SELECT store, business_day, CAST(file_count AS BIGINT) AS file_count, CAST(total
        CAST((2 * CAST(total * 100 AS HUGEINT) + n) // NULLIF(2 * n, 0) AS DOUBLE) / 100 AS avg_ticket
 FROM grouped
 """
+
+BOUGHT_TOGETHER_SQL = BASE_SQL + """
+, bought AS (
+  SELECT DISTINCT customer_id, product_id FROM valid
+  WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND customer_id <> 1
+), buyers AS (
+  SELECT product_id, COUNT(*) AS n FROM bought GROUP BY 1
+), pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, COUNT(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY 1, 2 HAVING COUNT(*) >= 5
+), ranked AS (
+  SELECT p.product_id, p.other_product_id, shared_buyers, CAST(shared_buyers AS DOUBLE) / n AS affinity,
+         ROW_NUMBER() OVER (PARTITION BY p.product_id
+           ORDER BY CAST(shared_buyers AS DOUBLE) / n DESC, shared_buyers DESC, p.other_product_id) AS position
+  FROM pairs p JOIN buyers b ON b.product_id = p.other_product_id
+)
+SELECT product_id, CAST(position AS INT) AS position, other_product_id, shared_buyers, affinity
+FROM ranked WHERE position <= 10
+"""
+
+CUSTOMER_RETENTION_SQL = BASE_SQL + """
+, active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS active_month
+  FROM valid WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL
+), cohorts AS (
+  SELECT customer_id, MIN(active_month) AS cohort_month FROM active GROUP BY 1
+), sizes AS (
+  SELECT cohort_month, COUNT(*) AS n FROM cohorts GROUP BY 1
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, active_month) AS INT) AS months_later,
+       COUNT(*) AS customer_count,
+       CAST((2000 * COUNT(*) + ANY_VALUE(n)) // (2 * ANY_VALUE(n)) AS DOUBLE) / 10 AS retained_pct
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY 1, 2
+"""
+
+REVENUE_RESTATEMENT_SQL = BASE_SQL + """
+, added AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month,
+         CAST(date_trunc('month', landed_at) AS DATE) AS landed_month, SUM(amount) AS added
+  FROM parsed JOIN landed_files USING (file_name) WHERE amount > 0 GROUP BY 1, 2
+)
+SELECT a.sale_month, a.landed_month, CAST(a.added AS DOUBLE) AS added_amount,
+       (SELECT CAST(SUM(b.added) AS DOUBLE) FROM added b
+        WHERE b.sale_month IS NOT DISTINCT FROM a.sale_month AND b.landed_month <= a.landed_month) AS known_amount
+FROM added a
+"""
+
+MISSING_STORE_DAYS_SQL = r"""
+WITH delivered AS (
+  SELECT DISTINCT regexp_extract(file_name, '^sales_([^_]+)_([0-9]{8})_.*\.txt$', 1) AS store,
+         CAST(strptime(regexp_extract(file_name, '^sales_([^_]+)_([0-9]{8})_.*\.txt$', 2), '%Y%m%d') AS DATE) AS day
+  FROM landed_files WHERE feed = 'sales'
+), missing AS (
+  SELECT f.store, CAST(c.day AS DATE) AS day
+  FROM (SELECT store, MIN(day) AS first FROM delivered GROUP BY 1) f,
+       (SELECT UNNEST(generate_series((SELECT MIN(day) FROM delivered), (SELECT MAX(day) FROM delivered), INTERVAL 1 DAY)) AS day) c
+  WHERE c.day > f.first AND NOT EXISTS (SELECT 1 FROM delivered d WHERE d.store = f.store AND d.day = CAST(c.day AS DATE))
+), runs AS (
+  SELECT store, day, day - CAST(ROW_NUMBER() OVER (PARTITION BY store ORDER BY day) AS INT) AS run FROM missing
+)
+SELECT store, MIN(day) AS first_day, MAX(day) AS last_day, CAST(COUNT(*) AS INT) AS day_count FROM runs GROUP BY store, run
+"""
+
+CUSTOMER_HISTORY_SQL = BASE_SQL + """
+, states AS (
+  SELECT customer_id, name, birth_date, email, landed_at,
+         ROW_NUMBER() OVER (PARTITION BY customer_id, landed_at ORDER BY file_name DESC, row_no DESC) AS place
+  FROM customers JOIN landed_files USING (file_name) WHERE customer_id IS NOT NULL
+), starts AS (
+  SELECT *, name IS DISTINCT FROM LAG(name) OVER w OR birth_date IS DISTINCT FROM LAG(birth_date) OVER w
+            OR email IS DISTINCT FROM LAG(email) OVER w OR ROW_NUMBER() OVER w = 1 AS fresh
+  FROM states WHERE place = 1 WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at)
+)
+SELECT customer_id, name, birth_date, email, landed_at AS valid_from,
+       LEAD(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) AS valid_to
+FROM starts WHERE fresh
+"""
+
+ORPHAN_RECHECK_SQL = BASE_SQL + """
+, arrived AS (
+  SELECT customer_id, MIN(landed_at) AS arrived_at
+  FROM customers JOIN landed_files USING (file_name) WHERE customer_id IS NOT NULL GROUP BY 1
+)
+SELECT p.file_name, p.line_no, p.sale_id, p.customer_id, p.product_id, CAST(p.amount AS DOUBLE) AS amount,
+       p.sale_date, a.arrived_at AS released_at
+FROM parsed p JOIN landed_files l USING (file_name) LEFT JOIN arrived a ON a.customer_id = p.customer_id
+WHERE a.arrived_at IS NULL OR a.arrived_at > l.landed_at
+"""
