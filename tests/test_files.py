@@ -275,7 +275,14 @@ def test_customer_csv_with_other_headers(spark, scratch):
     assert read_customer_csv(spark, f"{folder}/crm_c.csv").count() == 0
     with open(f"{folder}/crm_d.csv", "w", encoding="utf-8") as fh:
         fh.write("customer_id,name,email\n3,Caio,\n")
-    with pytest.raises(ValueError, match="crm_d.csv has no column for birth_date"):
+    rows = read_customer_csv(spark, folder).where("customer_id = 3").collect()
+    assert [(r.name, r.birth_date, r.email) for r in rows] == [("Caio", None, None)]
+    with open(f"{scratch}/crm_e.csv", "w", encoding="utf-8") as fh:
+        fh.write("CUSTOMER_ID,Name\n4,Davi\n")
+    assert [(r.name, r.birth_date, r.email) for r in read_customer_csv(spark, f"{scratch}/crm_e.csv").collect()] == [("Davi", None, None)]
+    with open(f"{folder}/crm_f.csv", "w", encoding="utf-8") as fh:
+        fh.write("customer_id,birth_date,email\n5,1990-01-01,\n")
+    with pytest.raises(ValueError, match="crm_f.csv has no column for name"):
         read_customer_csv(spark, folder)
 
 

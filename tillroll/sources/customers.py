@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -38,15 +38,14 @@ def read_customers(rows: DataFrame, rename: Mapping[str, str] | None = None) ->
     return rows.select(*[typed[c].alias(c) for c in CUSTOMER_COLUMNS], *extra)
 
 
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[Row]:
-    """Each different header line with the files that start with it."""
+def _header_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """path and header: the first line of every file that has one."""
     lines = (
         spark.read.text(paths)
         .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
         .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("at"))
     )
-    first = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
-    return first.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    return lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
 
 
 def _literal_path(uri: str) -> str:
@@ -65,7 +64,9 @@ def read_customer_csv(
     Files may differ in the order of their columns, in the case of the names and
     in the columns they have besides customer_id, name, birth_date and email. Files
     with the same header line are read together, since Spark takes the names from
-    one file of a read. A file that lacks one of the four columns raises ValueError.
+    one file of a read; only where headers differ do the names of files come to the
+    driver. A file without birth_date or email has NULLs there; one without customer_id
+    or name raises ValueError.
     Returns the typed rows of :func:`read_customers`, the other columns as text
     (NULL for files without them), and file_name, which replaces a column of that
     name. Files without a line give no rows.
@@ -75,18 +76,22 @@ def read_customer_csv(
     """
     paths = [path] if isinstance(path, str) else list(path)
     names = {c: c for c in CUSTOMER_COLUMNS} | {k.lower(): v for k, v in (rename or {}).items()}
-    groups = _files_by_header(spark, paths)
+    headers = _header_lines(spark, paths)
+    groups = headers.groupBy("header").agg(F.min("path").alias("example")).collect()
     reader = spark.read.options(**CSV_OPTIONS, header="true", multiLine=str(multi_line).lower())
     rows = None
     for group in groups:
-        alike = len(groups) == 1 and not multi_line
-        raw = reader.csv(paths if alike else [_literal_path(p) for p in group.paths])
+        if len(groups) == 1 and not multi_line:
+            raw = reader.csv(paths)
+        else:
+            alike = headers.where(F.col("header") == group.header).select("path").collect()
+            raw = reader.csv([_literal_path(file.path) for file in alike])
         raw = raw.withColumn("file_name", F.col("_metadata.file_name"))
         columns = [names.get(c.strip().lower(), c) for c in raw.columns]
         missing = [c for c in CUSTOMER_COLUMNS if c not in columns]
-        if missing:
-            raise ValueError(f"{unquote(group.paths[0])} has no column for {', '.join(missing)}")
-        raw = raw.toDF(*columns)
+        if set(missing) & {"customer_id", "name"}:
+            raise ValueError(f"{unquote(group.example)} has no column for {', '.join(missing)}")
+        raw = raw.toDF(*columns).withColumns({c: F.lit(None).cast("string") for c in missing})
         rows = raw if rows is None else rows.unionByName(raw, allowMissingColumns=True)
     if rows is None:
         rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*CUSTOMER_COLUMNS, "file_name")))
