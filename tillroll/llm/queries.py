@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import edited_fingerprints
 from tillroll.llm.language import identify, learn_languages
+from tillroll.llm.language_model import fit_language_model, score_texts
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.nearest import nearest_vectors
@@ -88,3 +89,10 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, by four-word shingles."""
     return near_duplicates(_table(spark, sf_dir, "documents"), width=4)
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log probability of every document, by a model of nine tenths of them."""
+    docs = _table(spark, sf_dir, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    return score_texts(docs, fit_language_model(docs.where(~apart))).withColumn("held_out", apart)

@@ -50,14 +50,14 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word."""
+def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word; ``apart`` marks the bytes between words."""
     if not len(data):
         none = np.empty(0, np.int64)
         return none, none, none
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    solid = np.concatenate(([False], ~SPACE[data], [False]))
+    solid = np.concatenate(([False], ~apart[data], [False]))
     starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | edge[:-1]))
     ends = np.flatnonzero(solid[1:-1] & (~solid[2:] | edge[1:])) + 1
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
@@ -76,6 +76,24 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def hashed_words(column: pa.Array, apart: np.ndarray = SPACE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, hash) of all words in order, a few MB of text at a time; a long text is
+    cut between words."""
+    for row, data, offsets in text_chunks(column):
+        start = 0
+        while start < len(data):
+            end = start + CHUNK_BYTES if len(data) - start > 2 * CHUNK_BYTES else len(data)
+            while end < len(data):
+                gap = apart[data[end : end + CHUNK_BYTES]]
+                end += int(gap.argmax()) if gap.any() else len(gap)
+                if gap.any():
+                    break
+            part = data[start:end]
+            first, last, text = words(part, np.clip(offsets - start, 0, len(part)), apart)
+            yield row + text, word_hashes(part, first, last)
+            start = end
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of every text, sorted within it, and the offsets
     of the texts in them. A shingle is ``width`` words in a row; a text with
