@@ -15,6 +15,7 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.pages import extract_text
 from tillroll.llm.personal_data import find_personal_data, fit_field
 from tillroll.llm.quality import learn_quality, score_quality
+from tillroll.llm.ranked_search import ranked_search
 from tillroll.llm.steps import delete_at_exit, send_code
 from tillroll.llm.token_files import document_index, write_token_files
 from tillroll.llm.tokens import read_tokenizer
@@ -96,3 +97,8 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     return score_texts(docs, fit_language_model(docs.where(~apart))).withColumn("held_out", apart)
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that come closest to each benchmark item."""
+    return ranked_search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
