@@ -204,6 +204,22 @@ def test_large_groups_are_dealt_in_tiles(spark, docs, monkeypatch):
     assert {x.component_id for x in found} == {0}
 
 
+def test_a_family_of_copies_is_dealt_out_in_proportion(spark, docs, monkeypatch):
+    from tillroll.llm import near_duplicates as module
+
+    monkeypatch.setattr(module, "FAMILY_SLOT", 50)
+    monkeypatch.setattr(module, "HUBS", 5)
+    dealt, deal = [], module.dealt_out
+    monkeypatch.setattr(module, "dealt_out", lambda rows, key, *rest: dealt.append((key, deal(rows, key, *rest))) or dealt[-1][1])
+    base = [f"w{k}" for k in range(90)]
+    # 1200 copies with one word changed, and a chain whose ends have little in common
+    rows = [(k, " ".join([*base[: k % 90], f"x{k}", *base[k % 90 + 1 :]])) for k in range(1200)]
+    rows += [(2000 + k, " ".join(f"v{j}" for j in range(8 * k, 8 * k + 90))) for k in range(30)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4).collect()
+    assert {(x.doc_id >= 2000, x.component_id) for x in found} == {(False, 0), (True, 2000)}
+    assert sum(df.count() for key, df in dealt if key == "family") < 4 * len(rows)
+
+
 # The addresses and numbers below are made up for the test.
 def test_personal_data(spark, docs, nothing):
     text = "Ann: ann.lee7@example.com, +1 (017) 555-7713; again 555-7713, card 4111111111111111, 10.0.0.300, 10.0.0.3"

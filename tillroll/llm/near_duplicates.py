@@ -8,22 +8,21 @@
 3. Within a family all pairs are verified on the full sets, many at once.
 4. Linked nodes form the groups.
 
-Buckets and families of any size are dealt out in tiles: members get a slot each, and
-every two slots meet in one task. Pairs stay inside the tasks, which return at most an
-edge for each member.
+Buckets and families of any size are dealt out in tiles. Pairs stay inside the tasks,
+which return at most an edge for each member of a tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.steps import stored
+from tillroll.llm.steps import perhaps_among, stored
 from tillroll.llm.text_arrays import mix, shingles, text_chunks
 
 BANDS, ROWS = 22, 4  # a pair at 0.8 agrees in no band once in 100,000 times
@@ -32,6 +31,7 @@ MARKS = 64  # bytes of signature that candidates compare
 BATCHES = (16, 32, 64)
 MISS = 1e-6  # chance that a batch gives up a pair over the threshold
 BUCKET_SLOT, FAMILY_SLOT = 1500, 400
+HUBS = 30  # members of a large bucket or family that all others meet first
 PAIRS_AT_ONCE = 1 << 20
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -133,26 +133,46 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def in_tiles(members: DataFrame, key: str, slot: int) -> DataFrame:
-    """Deal ``members`` out by ``key`` so that any two of one key meet in a task.
-
-    Keys with more than ``slot`` members are cut into slots, and each member goes to
-    the tiles of its slot with every slot. Only such keys are counted beforehand.
-    """
-    crowded = members.groupBy(F.col(key).alias("of")).agg(F.count("*").alias("n")).where(F.col("n") > slot)
-    crowded = stored(crowded, "crowded")
-    slots = F.ceil(F.coalesce("n", F.lit(1)) / slot).cast("int")
+def dealt_out(members: DataFrame, key: str, slots: DataFrame, everywhere: Column) -> DataFrame:
+    """Deal the ``members`` of each key over its ``slots`` (of, slots; one if not listed).
+    Those for which ``everywhere`` holds go to all slots of their key, where they meet
+    every other member; the rest go to one slot each."""
     own = F.pmod(F.xxhash64("node"), F.col("slots")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("slots") - 1))
-    tiles = (
-        members.join(crowded, F.col(key) == F.col("of"), "left")
-        .withColumn("slots", slots)
-        .withColumn("own", own)
-        .select(*members.columns, "own", other.alias("other"))
-        .select(*members.columns, F.least("own", "other").alias("tile_a"), F.greatest("own", "other").alias("tile_b"))
+    place = F.when(everywhere, F.sequence(F.lit(0), F.col("slots") - 1)).otherwise(F.array(own))
+    dealt = (
+        members.join(slots, F.col(key) == F.col("of"), "left")
+        .fillna(1, "slots")
+        .select(*members.columns, F.explode(place).alias("tile"))
     )
-    place = (key, "tile_a", "tile_b")
-    return tiles.repartition(*place).sortWithinPartitions(*place, "node")
+    return dealt.repartition(key, "tile").sortWithinPartitions(key, "tile", "node")
+
+
+def joined_members(members: DataFrame, key: str, slot: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges (a, b) that join all nodes which ``compare`` links within a key.
+
+    ``compare`` takes dealt-out rows and links those of one tile. Keys with up to ``slot``
+    members are a tile each. In larger ones all members first meet a few hubs. Two that
+    these already join need not meet; so only the members outside of a key's largest
+    part then meet all others, and families of copies grow in proportion.
+    """
+    slots = members.groupBy(F.col(key).alias("of")).agg(F.ceil(F.count("*") / slot).cast("int").alias("slots"))
+    slots = stored(slots.where("slots > 1"), "crowded")
+    crowded = stored(members.join(slots, F.col(key) == F.col("of"), "left_semi"), "crowded-members")
+    edges = compare(dealt_out(members.join(slots, F.col(key) == F.col("of"), "left_anti"), key, slots, F.lit(False)))
+    if slots.isEmpty():
+        return edges
+    hub = F.pmod(F.xxhash64("node", F.lit(1)), F.col("slots") * slot) < HUBS
+    to_hubs = stored(compare(dealt_out(crowded, key, slots, hub)), "edges-to-hubs")
+    parts = connected_components(to_hubs).select(F.col("node").alias("of_node"), "root")
+    parts = crowded.select(key, "node").join(parts, F.col("node") == F.col("of_node"), "left")
+    parts = stored(parts.select(F.col(key).alias("in"), "node", F.coalesce("root", "node").alias("root")), "parts")
+    largest = parts.groupBy("in", "root").count().groupBy("in").agg(F.max_by("root", "count").alias("root"))
+    outside = stored(parts.join(largest, ["in", "root"], "left_anti").select("in", F.col("node").alias("of_node")), "outside")
+    open_keys = slots.join(outside.select("in").distinct(), F.col("of") == F.col("in"), "left_semi")
+    again = crowded.join(open_keys, F.col(key) == F.col("of"), "left_semi")
+    again = again.join(outside, (F.col(key) == F.col("in")) & (F.col("node") == F.col("of_node")), "left")
+    rest = dealt_out(again.drop("in"), key, slots, F.col("of_node").isNotNull())
+    return edges.unionByName(to_hubs).unionByName(compare(rest.drop("of_node")))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str, least_rows: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -164,7 +184,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str, least_rows: int) -> Ite
         nonlocal waiting, rows
         table = pa.Table.from_batches(waiting).combine_chunks()
         changed = np.zeros(max(0, table.num_rows - 1), bool)
-        for name in (key, "tile_a", "tile_b"):
+        for name in (key, "tile"):
             column = table[name].combine_chunks().dictionary_encode() if pa.types.is_binary(table[name].type) else table[name]
             column = column.indices if isinstance(column, pa.DictionaryArray) else column
             changed |= np.diff(column.to_numpy()) != 0
@@ -216,7 +236,7 @@ def candidate_edges(nodes: DataFrame, threshold: float) -> DataFrame:
             yield _edges(table["node"].combine_chunks(), root)
 
     members = nodes.select("node", "marks", F.explode("bands").alias("band"))
-    return in_tiles(members, "band", BUCKET_SLOT).mapInArrow(compare, "a binary, b binary")
+    return joined_members(members, "band", BUCKET_SLOT, lambda rows: rows.mapInArrow(compare, "a binary, b binary"))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -271,10 +291,12 @@ def verified_edges(docs: DataFrame, members: DataFrame, width: int, percent: int
             yield _edges(table["node"].combine_chunks(), root)
 
     known = {"doc_id": F.coalesce("doc_id", F.lit(NO_ID))}
-    texts = _texts(docs).withColumns(known).join(members.withColumns(known), ["doc_id", "text_hash"])
+    members = members.withColumns(known)
+    texts = perhaps_among(_texts(docs).withColumns(known), members, "doc_id", "text_hash").where("perhaps")
+    texts = texts.join(members, ["doc_id", "text_hash"])
     texts = texts.dropDuplicates(["doc_id", "text_hash"]).select("family", "node", "text")
     sets = stored(texts.mapInArrow(gather, "family binary, node binary, shingles binary"), "families")
-    return in_tiles(sets, "family", FAMILY_SLOT).mapInArrow(verify, "a binary, b binary")
+    return joined_members(sets, "family", FAMILY_SLOT, lambda rows: rows.mapInArrow(verify, "a binary, b binary"))
 
 
 def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -323,12 +345,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group, all columns as they are. It is told by
     its id and text, so ids may be null or shared; of rows that share both one stays."""
-    first = F.col("first.doc_id"), F.col("first.text_hash")
-    kept = (
-        grouped(docs, width, percent)
-        .where(F.col("doc_id").eqNullSafe(first[0]) & (F.col("text_hash") == first[1]))
-        .select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    )
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
-    return rows.join(kept.distinct(), same, "left_semi").dropDuplicates(["id", "hash"]).select("doc.*")
+    own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    key = F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_hash").alias("_hash")
+    found = stored(grouped(docs, width, percent).select(*key, own.alias("own")), "kept-documents")
+    dropped = found.where("not own").select("_id", "_hash")
+    repeated = found.where("own").groupBy("_id", "_hash").count().where("count > 1").select("_id", "_hash")
+    row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    rows = docs.select(F.struct("*").alias("doc"), row_id.alias("_id"), F.xxhash64("text").alias("_hash"))
+    rows = perhaps_among(rows, dropped.unionByName(repeated), "_id", "_hash")
+    # only these texts move; all others stay where they are
+    unsure = rows.where("perhaps").join(dropped, ["_id", "_hash"], "left_anti").dropDuplicates(["_id", "_hash"])
+    return rows.where("not perhaps").unionByName(unsure).select("doc.*")

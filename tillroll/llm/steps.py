@@ -27,6 +27,31 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+FILTER_BITS = 1 << 26
+
+
+def perhaps_among(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with ``perhaps``: false where no row of ``keys`` has the same ``columns``.
+
+    The keys' hashes mark the bits of a map of 8 MB at most, which goes to all tasks, so
+    that only rows that may have a partner need to move for a join. With very many keys
+    more rows are let through, but none with a partner is missed.
+    """
+    bit = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    marks = keys.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")
+    )
+    rows = rows.withColumns({"_bucket": F.bitmap_bucket_number(bit), "_bit": F.bitmap_bit_position(bit)})
+    byte = F.conv(F.hex(F.expr("substring(_bits, int(_bit div 8) + 1, 1)")), 16, 10).cast("int")
+    marked = F.expr("(shiftright(_byte, int(_bit % 8)) & 1) = 1")
+    return (
+        rows.join(F.broadcast(marks), "_bucket", "left")
+        .withColumn("_byte", byte)
+        .withColumn("perhaps", F.coalesce(marked, F.lit(False)))
+        .drop("_bucket", "_bit", "_bits", "_byte")
+    )
+
+
 def delete_at_exit(spark, path: str) -> None:
     """Create a folder of this run and have Hadoop delete it when the run ends."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
