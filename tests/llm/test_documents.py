@@ -55,10 +55,10 @@ def nothing(docs):
 
 def test_cached_encoding_is_exact():
     texts = [r[1] or "" for r in ROWS] + ["a  b \n c", "x\t\ty  z, ", "don't, stop... (now)", "It's 12,5% &&& off!"]
+    texts += ["BELEDİYESİ, İ. SİS", "a <|endoftext|> b<|endoftext|>c, <|endoftext|>"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         spec = read_tokenizer(name)
         plain = Tokenizer.from_str(spec)
-        plain.encode_special_tokens = True
         expected = [[*plain.encode(x, add_special_tokens=False).ids, 7] for x in texts]
         encoder = Encoder(spec, 7)
         for _ in range(2):  # the second time from the cache
@@ -156,9 +156,22 @@ def test_languages(docs, nothing):
     assert {found[k].lang_pred for k in (4, 5, 6)} == {"und"} and found[4].score == 0
     kept = in_known_languages(docs, languages)
     assert kept.columns == docs.columns and {1, 2, 3} <= {x.doc_id for x in kept.collect()}
+    signs = docs.limit(1).selectExpr("explode(array('½ ² ٣', '１２', 'ª')) as text", "doc_id")
+    assert sorted(x.lang_pred == "und" for x in identify(signs, languages).collect()) == [False, True, True]
     assert learn_languages(nothing) == {} and identify(nothing, languages).count() == 0
 
 
+def test_languages_are_learned_from_all_over_the_texts(spark):
+    from tillroll.llm.language import DICTIONARY_BYTES
+
+    words = [chr(97 + k // 26) * 3 + chr(97 + k % 26) for k in range(676)]
+    # made-up texts of two-byte letters that all open alike
+    rows = [(k, "é" * 400 + " " + " ".join(words[k:] + words[:k]) * 6, "xx") for k in range(300)]
+    found = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["xx"]
+    assert 0.8 * DICTIONARY_BYTES < len(found) <= DICTIONARY_BYTES
+    assert set(words) <= set(found.decode().split())
+
+
 def plain_groups(width):
     """Links from all pairs of sets."""
     sets = {}

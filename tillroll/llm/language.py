@@ -23,15 +23,16 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def plain(text: str) -> str:
-    """Lower-case words with single spaces: letters only."""
+    """Lower-case words with single spaces, without digits and marks."""
     return _NO_LETTERS.sub(" ", text.lower()).strip()
 
 
 def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
     """A dictionary of raw text for every ``lang`` of ``labelled`` (doc_id, text, lang).
 
-    It is cut evenly from at most ``sample_docs`` documents a language, picked by a
-    hash of their id, so the result does not depend on how the table is split.
+    It takes an equal share of bytes from each of at most ``sample_docs`` documents a
+    language. These and the place in their text where the share starts are picked by a
+    hash of the id, so the result does not depend on how the table is split.
     """
     pick = F.xxhash64("doc_id")
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -41,13 +42,16 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict
         known.select("lang", "doc_id", pick.alias("pick"))
         .withColumn("rank", F.row_number().over(by_pick))
         .where(F.col("rank") <= sample_docs)
-        .select("doc_id")
+        .withColumn("share", F.floor(F.lit(DICTIONARY_BYTES) / F.count("*").over(Window.partitionBy("lang"))).cast("int"))
+        .groupBy("doc_id").agg(F.min("share").alias("share"))
     )
-    share = 2 * DICTIONARY_BYTES // sample_docs
-    rows = known.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("lang", "doc_id", F.substring("text", 1, 8 * share).alias("text"))
+    # some of the characters are no letters
+    chars = 2 * F.col("share")
+    start = F.pmod(pick, F.greatest(F.lit(1), F.length("text") - chars)).cast("int") + 1
+    rows = known.join(F.broadcast(ids), "doc_id").select("lang", "doc_id", "share", F.substring("text", start, chars).alias("text"))
     samples: dict[str, dict[str, None]] = {}
     for row in sorted(rows.collect(), key=lambda x: (x.lang, x.doc_id, x.text)):
-        samples.setdefault(row.lang, {})[plain(row.text)[:share]] = None
+        samples.setdefault(row.lang, {})[plain(row.text).encode()[: row.share - 1].decode(errors="ignore")] = None
     return {
         lang: " ".join(texts).encode()[-DICTIONARY_BYTES:] for lang, texts in samples.items() if any(texts)
     }
@@ -72,7 +76,7 @@ class Judge:
     def __call__(self, value: str | None) -> tuple[str, float, bool]:
         """Language, score, and whether the text is rejected."""
         text = plain(value or "")
-        if not text or not self.coders:
+        if not any(map(str.isalpha, text)) or not self.coders:  # signs like ½ and ² are no letters
             return UNKNOWN, 0.0, True
         text += " "
         if len(text) < SHORT:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long, settled boolean"
 COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECES_AT_ONCE = 1_000_000
-MAX_ROUNDS = 6
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -53,9 +53,9 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     """
     if not len(lengths):
         return 0
-    count = np.bincount(lengths, minlength=capacity + 1)
-    number = np.concatenate(([0], np.cumsum(count)))  # lengths below each value
-    total = np.concatenate(([0], np.cumsum(count * np.arange(capacity + 1))))
+    times = np.bincount(lengths, minlength=capacity + 1)
+    number = np.concatenate(([0], np.cumsum(times)))  # lengths below each value
+    total = np.concatenate(([0], np.cumsum(times * np.arange(capacity + 1))))
     t = np.arange(capacity // 2 + 1)
     full = number[-1] - number[capacity - t + 1]
     return int((full + -(-(total[capacity - t + 1] - total[t]) // capacity)).max())
@@ -95,12 +95,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     and certifies its bin count with the lower bound. The emptiest bins, two more
     than twice the gap to the bound, hand their documents over if they have room
     left; the others are settled. The next round packs what all tasks handed over,
-    in fewer tasks. Rounds end when one block holds all that is left, so what
-    crosses tasks is a few bins of each and never the corpus.
+    in fewer tasks. Rounds end when one block holds all that is left, or when a round
+    had no fewer blocks than the one before, so what crosses tasks is a few bins of
+    each and never the corpus.
     """
-    rounds = []
-    left = pieces
-    for turn in range(MAX_ROUNDS):
+    rounds: list[DataFrame] = []
+    left, before = pieces, None
+    for turn in count():
 
         def place(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
             task = TaskContext.get().partitionId()
@@ -118,10 +119,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
         packed = stored(left.select(COLUMNS).mapInArrow(place, PACKED), "packed")
         handed_over = packed.where(~F.col("settled"))
-        tasks = packed.select(F.shiftright("sequence_id", 26).alias("block")).distinct().count()
-        if tasks <= 1 or turn == MAX_ROUNDS - 1:
+        blocks = packed.select(F.shiftright("sequence_id", 26).alias("block")).distinct().count()
+        if blocks <= 1 or before is not None and blocks >= before:
             rounds.append(packed)
             break
+        before = blocks
         rounds.append(packed.where("settled"))
         n_left = handed_over.count()
         left = handed_over.repartition(max(1, -(-n_left // PIECES_AT_ONCE)), "doc_id", "piece")

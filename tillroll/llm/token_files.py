@@ -125,4 +125,5 @@ def document_index(manifest: DataFrame, folder: str) -> DataFrame:
                     [pa.array(x, pa.int64()) for x in found], names=["doc_id", "start", "n_tokens", "ids_crc32"]
                 )
 
-    return manifest.repartition(F.col("part")).mapInArrow(read, INDEX)
+    # with the number given, Spark does not merge these few small rows into one task
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, INDEX)

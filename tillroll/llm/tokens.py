@@ -32,15 +32,14 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, ``end_id`` last.
-    Special tokens' names in a text are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, ``end_id`` last. As in a
+    plain call of the tokenizer, the name of a special token in a text is that token."""
 
     def __init__(self, spec: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.end = array("I", [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
@@ -80,8 +79,9 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """The ids of words after a space. Marks at the end of a word are tokens of
-        their own, so "word," costs nothing more where "word" is known."""
-        ended = [(x, stem) for x in words if (stem := x.rstrip(CLOSING)) != x and stem[-1:].isalpha()]
+        their own, so "word," costs nothing more where "word" is known. Not so after a
+        letter like İ, whose small form ends in an accent that the mark joins."""
+        ended = [(x, stem) for x in words if (stem := x.rstrip(CLOSING)) != x and stem[-1:].lower()[-1:].isalpha()]
         new = {stem for _, stem in ended}.union(words).difference(x for x, _ in ended).difference(self.known)
         own = dict(zip(new, self._ids([" " + x for x in new])))
         marks = list({x[len(stem) :] for x, stem in ended}.difference(self.marks))
