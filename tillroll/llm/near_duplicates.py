@@ -32,7 +32,7 @@ BATCHES = (16, 32, 64)
 MISS = 1e-6  # chance that a batch gives up a pair over the threshold
 BUCKET_SLOT, FAMILY_SLOT = 1500, 400
 HUBS = 30  # members of a large bucket or family that all others meet first
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 18
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(1001, BANDS * ROWS + 1001, dtype=np.uint64)).astype(np.uint32)

@@ -27,6 +27,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20)
 FILTER_BITS = 1 << 26
 
 
@@ -68,7 +69,11 @@ def _packed_code() -> str:
 
 
 def send_code(spark: SparkSession) -> None:
-    """Let executors import this package where it is not installed on them."""
+    """Let executors import this package where it is not installed on them, and have
+    them hand texts over in batches of a few MB. Spark's own limit is a number of rows,
+    which takes much memory where texts are long; a limit set at the start is kept."""
+    if not spark.sparkContext.getConf().contains(BATCH_BYTES[0]):
+        spark.conf.set(*BATCH_BYTES)
     archive = _packed_code()
     if not any(x.endswith(Path(archive).name) for x in spark.sparkContext.listFiles):
         spark.sparkContext.addPyFile(archive)
