@@ -42,6 +42,7 @@ from tillroll.operators.reports import (
     sort_product_report,
     sort_report,
 )
+from tillroll.operators.typing_errors import mistyped_customer_ids
 from tillroll.operators.union import union_parts
 
 __all__ = [
@@ -61,6 +62,7 @@ __all__ = [
     "late_sales_files",
     "merge_customers",
     "missing_store_days",
+    "mistyped_customer_ids",
     "orphan_invalid_sales",
     "orphan_sales",
     "overall_kpis",

@@ -15,6 +15,7 @@ from tillroll.plans.customer_store import CustomerHistory, CustomerStore
 from tillroll.plans.dashboard import refresh_dashboard
 from tillroll.plans.etl import build_reports
 from tillroll.plans.orphans import OrphanQuarantine
+from tillroll.plans.ticket_summaries import TicketSummaries
 from tillroll.session import work_area
 from tillroll.sinks import write_quarantine, write_report
 from tillroll.sinks.quarantine import INVALID_FOLDER, ORPHAN_FOLDER
@@ -60,6 +61,17 @@ def orphan_recheck_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.table()
 
 
+def ticket_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summarise the sales of files landed in the first half of the time by day, add
+    those of the others, and read the quantiles of all months and years off."""
+    store = TicketSummaries(spark, work_area(spark, "ticket-summaries"))
+    sales = read_sales(sale_lines(spark, base_dir), keep=("file_name",))
+    first = _in_two_parts(landed_files(spark, base_dir))[0]
+    store.add(sales.join(first, "file_name", "left_semi"))
+    store.add(sales.join(first, "file_name", "left_anti"))
+    return store.quantiles()
+
+
 def write_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the customer report as CSV and read the folder back."""
     folder = work_area(spark, "customer-report-csv")

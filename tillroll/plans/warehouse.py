@@ -23,6 +23,7 @@ from tillroll.operators import (
     enrich_sales,
     invalid_sales,
     merge_customers,
+    mistyped_customer_ids,
     orphan_invalid_sales,
     orphan_sales,
     overall_kpis,
@@ -226,3 +227,9 @@ def restated_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def missing_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of days for which a store delivered no sales file."""
     return missing_store_days(landed_files(spark, base_dir))
+
+
+def likely_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known customers that unknown customer ids in the sales may stand for."""
+    parsed = read_sales(sale_lines(spark, base_dir), keep=("file_name",))
+    return mistyped_customer_ids(parsed, customers(spark, base_dir))

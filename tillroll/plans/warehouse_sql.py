@@ -417,3 +417,23 @@ SELECT p.file_name, p.line_no, p.sale_id, p.customer_id, p.product_id, CAST(p.am
 FROM parsed p JOIN landed_files l USING (file_name) LEFT JOIN arrived a ON a.customer_id = p.customer_id
 WHERE a.arrived_at IS NULL OR a.arrived_at > l.landed_at
 """
+
+MISTYPED_CUSTOMER_IDS_SQL = BASE_SQL + r"""
+, counted AS (
+  SELECT customer_id, regexp_extract(file_name, '^sales_([^_]+)_', 1) AS store, COUNT(*) AS n,
+         lpad(CAST(customer_id AS VARCHAR), 10, '0') AS t
+  FROM parsed WHERE customer_id BETWEEN 0 AND 9999999999 GROUP BY ALL
+), unknown AS (
+  SELECT DISTINCT customer_id AS unknown_id, t AS u FROM counted WHERE customer_id NOT IN (SELECT customer_id FROM customer_keys)
+), known AS (
+  SELECT customer_id AS known_id, lpad(CAST(customer_id AS VARCHAR), 10, '0') AS k
+  FROM customer_keys WHERE customer_id BETWEEN 0 AND 9999999999
+), near AS (
+  SELECT unknown_id, known_id FROM unknown, known
+  WHERE hamming(u, k) = 1 OR (hamming(u, k) = 2 AND damerau_levenshtein(u, k) = 1)
+)
+SELECT unknown_id, known_id, CAST(COALESCE(SUM(b.n), 0) AS BIGINT) AS store_sales
+FROM near JOIN counted a ON a.customer_id = unknown_id
+     LEFT JOIN counted b ON b.customer_id = known_id AND b.store = a.store
+GROUP BY 1, 2
+"""
