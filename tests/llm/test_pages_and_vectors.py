@@ -1,6 +1,7 @@
 """Page texts and exact vector search against plain versions."""
 
 import numpy as np
+import pytest
 
 from tillroll.llm.nearest import Space, nearest_vectors, shelve
 from tillroll.llm.pages import extract_text, main_text
@@ -31,6 +32,21 @@ def test_names_of_frames_do_not_drop_the_article():
         assert main_text(page + f'<div class="comment-list"><article class="comment"><p>{LONG * 9}</article></div>') == text
 
 
+@pytest.mark.parametrize("words", [10, 59, 60, 150])
+@pytest.mark.parametrize("name", ["ad", "newsletter", "sidebar", "notice"])
+def test_marked_parts_in_an_article_go_whatever_their_length(name, words):
+    text = "The old bridge was built by hand and carried the mail for many years before the flood. " * 20
+    page = f"<article><p>{text}</p><div class='{name}'><p>{'buy our soap ' * words}</p></div><p>{text}</p></article>"
+    assert main_text(page) == "\n".join([text.strip()] * 2)
+
+
+def test_self_closed_pictures_and_linked_sentences_stay_in_the_article():
+    text = "The old bridge was built by hand and carried the mail for many years before the flood. " * 3
+    linked = "See <a href='/r'>the full report of the committee on bridges</a>."
+    page = f"<article><p>{text}</p><svg class='i'/><p>{linked}</p><p>{text}</p><svg><text>drawn</text></svg></article>"
+    assert main_text(page) == "\n".join([text.strip(), "See the full report of the committee on bridges.", text.strip()])
+
+
 def test_elements_end_at_any_depth():
     assert main_text(f"<nav>{'<ul><li>Home' * 500}</nav><article><p>{LONG}</article>") == LONG
 

@@ -29,7 +29,7 @@ NESTED = frozenset(
 )
 APART = frozenset("aside dialog footer form menu nav".split())
 # Words in class, id or role that mark a part as no article text, unless it is an
-# article element or holds so much plain text that it must be a frame around one.
+# article element or holds most of the page's plain text and so must be a frame around one.
 HINTS = re.compile(
     r"(?:^|[\s_\"'=-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|"
     r"footer|gdpr|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|"
@@ -42,12 +42,12 @@ NEVER = re.compile(
     r"(?:[_-](?:area|banner|bar|body|box|consent|content|list|notice|popup|section|text|thread|wrapper|[0-9]+))*(?=$|[\s\"'])",
     re.I,
 )
-LONG_PART = 60  # words outside links that make a marked part a frame
-MAIN_PART = 20  # the same where they are half of the page or more
+FRAME_PART = 0.5  # share of the page's words outside links that a frame holds, at least
 FEW_LINKS = 0.2  # share of linked words in a frame, at most
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*+\"|'[^']*+'|[^\s>]++)", re.I)
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*+(?<=/)>"
     r"|<(script|style|title|noscript|template|textarea|select|button|iframe|svg|object)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*?)(?:>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)",
@@ -66,6 +66,9 @@ LABELLED_BLOCKS = """
   2  0  35  0   8 90  1 0  1
  22 30  60  0  45 10  1 0  1
  14 45  70  0  64  0  1 0  1
+  9 90  60  0  55  0  1 0  1
+  7 95  45  0  70  0  1 0  1
+ 12 85  30  0  40  5  1 0  1
   7 95  40  0   6 98  1 0  0
   5 99   7 98   6 99  1 0  0
   9 90  50  0   0  0  1 0  0
@@ -194,18 +197,21 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def without_frames(blocks: list[Block], within: list[int], marked: list[list[int]]) -> list[Block]:
-    """Set ``apart`` for the blocks of marked parts that are no frame of an article."""
+    """Set ``apart`` for the blocks of marked parts that are no frame of an article.
+    Beside an article element there is none, and a part within one frames all of it."""
     if not marked:
         return blocks
     words = np.cumsum([0, *(x.words for x in blocks)])
     linked = np.cumsum([0, *(x.linked for x in blocks)])
     whole = sum(x.words - x.linked for x in blocks if not x.apart)
+    named = any(x.in_article and not x.apart for x in blocks)
     frame = []
     for start, end in marked:
         end = len(blocks) if end < 0 else min(end, len(blocks))
         own, links = words[end] - words[start], linked[end] - linked[start]
         plain = own - links
-        frame.append(links <= FEW_LINKS * own and (plain >= LONG_PART or plain >= max(MAIN_PART, whole / 2)))
+        beside = named and not (start < end and blocks[start].in_article)
+        frame.append(not beside and links <= FEW_LINKS * own and plain >= FRAME_PART * whole)
     return [x if part < 0 or frame[part] else x._replace(apart=True) for x, part in zip(blocks, within)]
 
 
