@@ -52,6 +52,7 @@ CASES = {
     "customer_history": (jobs.customer_history_job, sql.CUSTOMER_HISTORY_SQL),
     "orphan_recheck": (jobs.orphan_recheck_job, sql.ORPHAN_RECHECK_SQL),
     "mistyped_ids": (w.likely_customers, sql.MISTYPED_CUSTOMER_IDS_SQL),
+    "persons": (w.persons, sql.CUSTOMER_IDENTITIES_SQL),
     "store_days": (w.store_day_report, sql.STORE_DAY_REVENUE_SQL),
 }
 

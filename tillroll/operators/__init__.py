@@ -16,6 +16,7 @@ from tillroll.operators.explore import (
     top_customers,
     top_products,
 )
+from tillroll.operators.identities import customer_identities
 from tillroll.operators.inbox import (
     late_sales_files,
     missing_store_days,
@@ -23,6 +24,7 @@ from tillroll.operators.inbox import (
     revenue_restatement,
     store_day_revenue,
 )
+from tillroll.operators.loyalty import buy_again_odds
 from tillroll.operators.quality import (
     customer_keys,
     invalid_sales,
@@ -47,10 +49,12 @@ from tillroll.operators.union import union_parts
 
 __all__ = [
     "bought_together",
+    "buy_again_odds",
     "clean_amounts",
     "clean_dates",
     "clean_ids",
     "current_customers",
+    "customer_identities",
     "customer_keys",
     "customer_retention",
     "customer_summary",

@@ -7,15 +7,19 @@ files, and ``customer_export`` rows are typed like the CSV reader types them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import layout
 from tillroll.operators import (
     bought_together,
+    buy_again_odds,
     clean_amounts,
     clean_dates,
     clean_ids,
+    customer_identities,
     customer_retention,
     customer_summary,
     customer_summary_latest,
@@ -58,6 +62,8 @@ CUSTOMER_SEARCH = "^ç|balc"
 PRODUCT_SEARCH = "7$|^10009"
 SHARE_SEARCH = "7"
 SHARE_SCALE = 4
+# Month for which the odds of buying again are given.
+ODDS_MONTH = dt.date(2024, 12, 1)
 
 
 def sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,3 +239,13 @@ def likely_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Known customers that unknown customer ids in the sales may stand for."""
     parsed = read_sales(sale_lines(spark, base_dir), keep=("file_name",))
     return mistyped_customer_ids(parsed, customers(spark, base_dir))
+
+
+def persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind each customer key, with the number of their keys."""
+    return customer_identities(customers(spark, base_dir))
+
+
+def odds_of_buying_again(spark: SparkSession, base_dir: str, month: dt.date = ODDS_MONTH) -> DataFrame:
+    """How likely each customer is to buy in ``month``, told from the months before."""
+    return buy_again_odds(sales(spark, base_dir), month)

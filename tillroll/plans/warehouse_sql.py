@@ -437,3 +437,32 @@ FROM near JOIN counted a ON a.customer_id = unknown_id
      LEFT JOIN counted b ON b.customer_id = known_id AND b.store = a.store
 GROUP BY 1, 2
 """
+
+SILENT_STORES_SQL = r"""
+WITH landings AS (
+  SELECT DISTINCT regexp_extract(file_name, '^sales_([^_]+)_', 1) AS store, landed_at FROM landed_files WHERE feed = 'sales'
+), spaced AS (
+  SELECT *, LEAD(landed_at) OVER (PARTITION BY store ORDER BY landed_at) AS next_at, MAX(landed_at) OVER () AS newest FROM landings
+)
+SELECT store, landed_at AS last_landed_at, landed_at + INTERVAL 168 HOUR AS alert_at FROM spaced
+WHERE newest >= landed_at + INTERVAL 168 HOUR AND (next_at IS NULL OR next_at > landed_at + INTERVAL 168 HOUR)
+"""
+
+CUSTOMER_IDENTITIES_SQL = BASE_SQL + r"""
+, people AS (
+  SELECT DISTINCT customer_id AS id, birth_date AS birth, CASE WHEN email LIKE '%@%' THEN lower(trim(email, ' ')) END AS mail,
+         trim(regexp_replace(strip_accents(lower(COALESCE(name, ''))), ' +', ' ', 'g'), ' ') AS name
+  FROM customers WHERE customer_id IS NOT NULL
+), links AS (
+  SELECT a.id AS a, b.id AS b FROM people a JOIN people b ON a.birth = b.birth AND a.id <> b.id
+  WHERE a.mail = b.mail OR (a.name <> '' AND b.name <> '' AND levenshtein(a.name, b.name) <= 2)
+  UNION
+  SELECT a.id, b.id FROM people a JOIN people b ON a.mail = b.mail AND a.id <> b.id
+  WHERE a.name <> '' AND b.name <> '' AND levenshtein(a.name, b.name) <= 2
+), reached AS (
+  WITH RECURSIVE walk(id, other) AS (
+    SELECT DISTINCT id, id FROM people UNION SELECT w.id, l.b FROM walk w JOIN links l ON l.a = w.other
+  ) SELECT id, MIN(other) AS person_id, COUNT(*) AS key_count FROM walk GROUP BY 1
+)
+SELECT id AS customer_id, person_id, key_count FROM reached
+"""

@@ -3,8 +3,9 @@
 New sales files are picked up as they land (oldest modification time first),
 parsed with the batch operators, and fed to checkpointed queries. Each query
 resumes from its checkpoint after a stop, so no file is lost or counted twice.
-Lateness never drops anything: there is no watermark, because every report is
-a running total over all sales ever received.
+Lateness never drops anything: reports have no watermark, because each is a
+running total over all sales ever received. Another stream watches the listing of
+the inbox and raises an alert when a store falls silent.
 """
 
 from tillroll.streaming.jobs import (
@@ -19,10 +20,12 @@ from tillroll.streaming.jobs import (
     start_sales_ingest,
 )
 from tillroll.streaming.sources import parsed_sales_stream, sales_stream
+from tillroll.streaming.stores import read_alerts, start_silent_stores
 
 __all__ = [
     "committed_batches",
     "parsed_sales_stream",
+    "read_alerts",
     "read_published",
     "read_stream_sales",
     "sales_stream",
@@ -32,4 +35,5 @@ __all__ = [
     "start_quality_counts",
     "start_quarantine",
     "start_sales_ingest",
+    "start_silent_stores",
 ]
