@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.fingerprints import edited_fingerprints
 from tillroll.llm.language import identify, in_known_languages, learn_languages
-from tillroll.llm.mixing import mix_sources, mixed_documents
+from tillroll.llm.mixing import mix_sources, mixed_documents, shard_quotas
 from tillroll.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tillroll.llm.packing import best_fit_decreasing, fewest_bins, pack_documents
 from tillroll.llm.personal_data import find_personal_data, fit_field, pattern_spans, redact
@@ -123,6 +123,29 @@ def test_mix_meets_targets(docs, nothing):
     assert mix_sources(nothing).count() == mixed_documents(nothing).count() == 0
 
 
+def test_each_shard_takes_its_quota_of_blocks(spark):
+    """Seats given one by one to the highest quotient, and documents laid end to end."""
+    targets = {"a": 700.0, "b": 310.5, None: 95.0, "d": 3.0}
+    shards, block = 5, 10
+    table = spark.createDataFrame([(s, t) for s, t in targets.items()], "source string, target double")
+    found = {(r.source, r.shard): r.blocks for r in shard_quotas(table, shards, block).collect()}
+    seats, before = dict.fromkeys(targets, 0), dict.fromkeys(targets, 0)
+    for shard in range(1, shards + 1):
+        while sum(seats.values()) < round(sum(targets.values()) * shard / shards / block):
+            seats[max(targets, key=lambda s: targets[s] / (2 * seats[s] + 1))] += 1
+        assert {s: found[s, shard] for s in targets} == {s: seats[s] - before[s] for s in targets}
+        before = dict(seats)
+    rows = [(k, "w " * (k % 7 + 1), "ab"[k % 3 == 0]) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mix_sources(docs, shards=shards, block_words=block).collect()
+    assert all(sum(r.shards) == r.taken and min(r.shards) >= 0 and len(r.shards) == shards for r in mix)
+    wanted = {r.source_size: r.target for r in mix}
+    for shard in range(shards):
+        for size, target in wanted.items():
+            words = sum(r.shards[shard] for r in mix if r.source_size == size)
+            assert words % block == 0 and abs(words - target / shards) <= 2 * block
+
+
 def test_edited_texts_and_likeness(docs, nothing):
     unique = docs.dropDuplicates(["doc_id"]).where("doc_id is not null")
     order = sorted({r[0]: r[1] or "" for r in ROWS if r[0]}.items(), reverse=True)

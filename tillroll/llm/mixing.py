@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,9 +89,10 @@ def mix_sources(
     """How many words a mix takes of each document of ``docs`` (doc_id, text, source).
 
     Returns doc_id, text_hash, size (words), source_size, target (words wanted of
-    the source) and taken. The documents of a source follow each other in an order
-    that ``seed`` fixes, as often as needed, and are cut into equal blocks; the
-    shards take as many of these in turn as their quotas say. So a document is
+    the source), taken and shards, the words that each shard takes of the document.
+    The documents of a source follow each other in an order that ``seed`` fixes, as
+    often as needed, and are cut into equal blocks; each shard takes as many of these
+    as its quota says, from where the shard before it stopped. So a document is
     taken whole, once or more, or not at all, but for the one where the last block
     ends. A null text has no words; a null source is a source; repeated documents
     count as often as they come; an empty table gives no rows.
@@ -109,17 +112,25 @@ def mix_sources(
         stretches.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most
     )
     targets = stored(targets, "targets")
-    taken = shard_quotas(targets, shards, block_words).groupBy(F.col("source").alias("from")).agg((F.sum("blocks") * block_words).alias("words_taken"))
     limit = (most * F.col("source_size")).cast("long")
     same_source = F.col("source").eqNullSafe(F.col("from"))
-    plan = targets.join(taken, same_source, "left").select(
-        F.col("source").alias("from"), "source_size", "target", F.least(F.coalesce("words_taken", F.lit(0)), limit).alias("tape")
+    in_turn = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = (
+        shard_quotas(targets, shards, block_words)
+        .withColumn("until", F.sum("blocks").over(in_turn) * block_words)
+        .groupBy(F.col("source").alias("from"))
+        .agg(F.sort_array(F.collect_list("until")).alias("cuts"))
+    )
+    nothing_taken = F.array_repeat(F.lit(0).cast("long"), shards)
+    plan = targets.join(cuts, same_source, "left").select(
+        F.col("source").alias("from"), "source_size", "target",
+        F.transform(F.coalesce("cuts", nothing_taken), lambda until: F.least(until.cast("long"), limit)).alias("cuts"),
     )
     earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = stretches.withColumn("stretch_start", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
     starts = stored(
         stretches.join(plan, same_source).select(
-            "from", F.col("stretch").alias("part"), "stretch_start", "source_size", "target", "tape"
+            "from", F.col("stretch").alias("part"), "stretch_start", "source_size", "target", "cuts"
         ),
         "stretches",
     )
@@ -127,11 +138,16 @@ def mix_sources(
     placed = sized.withColumn("end", F.sum("size").over(running))
     joined = placed.join(starts, same_source & (F.col("stretch") == F.col("part")))
     start = F.col("stretch_start") + F.col("end") - F.col("size")
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("tape") / F.col("source_size"))).otherwise(0)
-    rest = F.col("tape") - passes * F.col("source_size")
-    return joined.select(
-        "doc_id", "text_hash", "size", "source_size", "target",
-        (passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))).cast("long").alias("taken"),
+    until_here = lambda cut: sum(  # words of the document before a cut, over all times that its source comes round
+        F.greatest(F.lit(0), F.least(F.col("size"), cut - start - turn * F.col("source_size"))) for turn in range(ceil(most))
+    )
+    by_shard = F.transform("before", lambda words, k: words - F.when(k > 0, F.get("before", k - 1)).otherwise(0))
+    return (
+        joined.withColumn("before", F.transform("cuts", until_here))
+        .select(
+            "doc_id", "text_hash", "size", "source_size", "target",
+            F.element_at("before", -1).cast("long").alias("taken"), by_shard.alias("shards"),
+        )
     )
 
 
