@@ -283,6 +283,14 @@ def test_repeats_are_found_whatever_the_other_texts_hold(spark, again):
     assert clean[5] == f"Call <phone>, {expected}."
 
 
+# The numbers below are made up for the test.
+def test_numbers_that_merely_end_alike_stay(spark, docs):
+    text = "Call +49 (171) 555-7713, or 0171 5557713, 0049 171 555 7713 or 555-7713; invoice 990005557713, again 990005557713"
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    clean = redact(rows, fit_field(docs)).first().text
+    assert clean == "Call <phone>, or <phone>, <phone> or <phone>; invoice 990005557713, again 990005557713"
+
+
 def test_patterns_equal_plain_expressions():
     random = np.random.default_rng(5)
     for _ in range(3000):

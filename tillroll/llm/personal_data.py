@@ -4,7 +4,8 @@ Patterns find what is written in full. A skip-chain conditional random field the
 judges the other number groups and address-like words of the same text, such as a
 phone number given again without its country code. Its nodes are these candidates
 and what the patterns found; edges join neighbours and, however far apart, mentions
-that end in the same digits or share a mailbox name. Messages along the edges carry
+of the same mailbox name or number. A number may come again without its first digits
+or with zeros in their place; one that merely ends alike is another number. Messages along the edges carry
 the certain labels over to repeated mentions, so a text is labelled consistently.
 """
 
@@ -25,6 +26,7 @@ NOTHING = len(KINDS)  # the label of a candidate that is no personal data
 LABELS = len(KINDS) + 1
 PASSES = 12
 SHAPES = 128
+SHORTEST = 7  # digits that are left when a number is given again in part
 
 # Possessive and anchored forms of the plain patterns, which match the same but
 # take linear time on any text.
@@ -86,7 +88,7 @@ class Nodes(NamedTuple):
     labels: np.ndarray  # of pattern matches; -1 for candidates
     shapes: np.ndarray
     near: np.ndarray  # (edges, 2): neighbours
-    far: np.ndarray  # (edges, 2): each mention and a sure one with the same key, else the one before
+    far: np.ndarray  # (edges, 2): each mention and a sure one that it repeats or shortens, else its last repeat
 
 
 def nodes_of(text: str, base: list[Span]) -> Nodes | None:
@@ -113,16 +115,18 @@ def nodes_of(text: str, base: list[Span]) -> Nodes | None:
         own = text[start:end]
         digits = _NOT_DIGITS.sub("", own)
         letters = any(x.isalpha() for x in own)
-        keys.append(own.partition("@")[0].lower().strip(".") if letters else digits[-7:])
+        keys.append(own.partition("@")[0].lower().strip(".") if letters else digits)
         shapes.append(min(len(digits), 20) // 2 + 16 * ("." in own) + 32 * (own[0] == "+") + 64 * letters)
     sure: dict[str, int] = {}
     for i, (key, (_, _, label)) in enumerate(zip(keys, every)):
         if label >= 0:
             sure.setdefault(key, i)
+            for left_out in range(1, len(key) - SHORTEST + 1 if key.isdigit() else 0):
+                sure.setdefault(key[left_out:], i)
     last: dict[str, int] = {}
     far = []
     for i, key in enumerate(keys):
-        other = sure.get(key, last.get(key, i))
+        other = sure.get(key, sure.get(key.lstrip("0"), last.get(key, i)))
         if other != i:
             far.append((other, i))
         last[key] = i
