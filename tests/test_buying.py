@@ -1,9 +1,10 @@
 import datetime as dt
+import re
 from collections import Counter
 from itertools import permutations
 
 from tests.builders import sales_df
-from tillroll.operators import bought_together, customer_retention
+from tillroll.operators import bought_together, buying, customer_retention
 from tillroll.operators.buying import BASKET_SLOT
 
 DAY = dt.date(2024, 1, 31)
@@ -39,6 +40,14 @@ def test_a_customer_with_very_many_products_is_counted_in_full(spark):
     assert all(found[pair] == 3 for pair in permutations(range(3), 2))
 
 
+def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(buying, "PAIRS_IN_TASK", 10)
+    got = bought_together(_bought(spark, [(c, range(20)) for c in range(10, 15)]))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, slot#\d+, 100\)", plan)  # 5 baskets of 20: 1000 pairs
+    assert got.count() == 20 * 10
+
+
 def test_retention_counts_a_customer_once_a_month(spark):
     # Made-up buyers: 1 skips a month, 2 comes once, 3 starts later, 4 comes twice a month.
     visits = [(1, (2023, 12, 31)), (1, (2024, 2, 1)), (2, (2023, 12, 1)), (3, (2024, 2, 29)), (4, (2023, 12, 5)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from tillroll.operators.quality import valid_sales
 
 COUNTER_CUSTOMER = 1  # stands for all buyers without a customer card
 BASKET_SLOT = 400  # products of one customer that meet all others in one task
+PAIRS_IN_TASK = 2_000_000  # a task holds the counts of the pairs it finds, at most some 100 bytes for each
 
 
 def bought_together(
@@ -26,7 +28,9 @@ def bought_together(
 
     Products with too few buyers go before any are paired. Each pair is counted
     from its smaller id, in the task that finds it, before it is sent on. The
-    products of a customer with very many are dealt out over several tasks.
+    products of a customer with very many are dealt out over several tasks. The
+    baskets are counted first, since a few bytes of them can make very many pairs:
+    there are as many tasks as the pairs need, whatever the size of their input.
     """
     bought = (
         valid_sales(sales)
@@ -36,6 +40,9 @@ def bought_together(
         .distinct()
     )
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_shared)
+    baskets = bought.groupBy("customer_id").agg(F.count("*").cast("double").alias("size"))
+    found = baskets.agg(F.sum(F.col("size") * F.col("size") / 2)).first()[0] or 0
+    tasks = max(bought.sparkSession.sparkContext.defaultParallelism, math.ceil(found / PAIRS_IN_TASK))
     basket = F.count("*").over(Window.partitionBy("customer_id"))
     bought = bought.join(buyers, "product_id").withColumn("slots", F.ceil(basket / BASKET_SLOT).cast("int"))
     one = bought.select(
@@ -45,7 +52,8 @@ def bought_together(
         "customer_id", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"), F.col("product_id").alias("b")
     )
     pairs = (
-        one.join(other, ["customer_id", "slot"])
+        one.repartition(tasks, "customer_id", "slot")
+        .join(other.repartition(tasks, "customer_id", "slot"), ["customer_id", "slot"])
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared_buyers"))
