@@ -66,6 +66,19 @@ def test_cached_encoding_is_exact():
             assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
 
 
+def test_plain_words_skip_the_steps_before_the_model():
+    lines = ["so die Größe\nwächst, und", "so \nwächst, it Grows", "und\nso wächst"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = Encoder(read_tokenizer(name), 7)
+        whole, asked = encoder._ids, []
+        encoder._ids = lambda texts: asked.extend(texts) or whole(texts)
+        for text in lines:
+            ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == [*ids, 7]
+            if text == lines[0]:
+                assert sorted(asked) == [",", "so"]  # a mark, and the word that no space precedes
+
+
 def test_token_files_round_trip(docs, nothing, scratch):
     spec = read_tokenizer("byte_bpe_50k.json")
     manifest = write_token_files(docs, scratch, spec, end_id=2)
