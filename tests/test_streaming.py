@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from tillroll.operators import (
 )
 from tillroll.sources import number_lines
 from tillroll import streaming as st
+from tillroll.streaming.sources import sales_stream
 
 FILES = {
     # Made-up sales files landing in two waves.
@@ -83,3 +85,21 @@ def test_stream_reports_equal_batch_reports(spark, scratch, customers):
     assert as_tuples(kpis) == as_tuples(overall_kpis(report))
     assert as_tuples(spark.read.parquet(f"{scratch}/q/orphan_sales")) == as_tuples(orphan_sales(sales, customers))
     assert as_tuples(spark.read.parquet(f"{scratch}/q/invalid_sales")) == as_tuples(invalid_sales(sales))
+
+
+def test_small_files_read_whole_give_the_lines_of_a_text_scan(spark, scratch):
+    inbox = Path(scratch, "inbox")
+    inbox.mkdir()
+    # made-up contents with every kind of line end
+    contents = ["", "\n", "a", "a\n", "a\r\nb\n\n", "\n\nção\n b ", "\ufeffa\n\ufeffb"]
+    for number, content in enumerate(contents):
+        (inbox / f"{number}.txt").write_bytes(content.encode())
+    found = []
+    for small in (False, True):
+        stream = sales_stream(spark, str(inbox), 2, small_files=small)
+        out = f"{scratch}/out-{small}"
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}-log")
+        query.trigger(availableNow=True).start(out).awaitTermination()
+        found.append(sorted(map(tuple, spark.read.parquet(out).collect())))
+    assert found[0] == found[1]
+    assert len(found[0]) == 12

@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import read_sales
 from tillroll.sources.fixed_width import position_columns
 
 
-def sales_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
+WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def lines_of(content: Column) -> Column:
+    """The lines of a whole file, as a scan of the text gives them: only ``\\n`` ends a
+    line, the last one may lack it, and a byte order mark is left out."""
+    text = content.cast("string")
+    text = F.when(F.startswith(text, F.lit("\ufeff")), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+    lines = F.split(text, "\n", -1)
+    return F.when(F.element_at(lines, -1) == "", F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+
+
+def sales_stream(
+    spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None, small_files: bool = False
+) -> DataFrame:
     """Lines of sales files as they land in ``inbox`` (a folder or glob),
     with file_name, the file's path and block start, and line.
 
     Files are taken oldest modification time first; ``max_files_per_trigger``
-    bounds each micro-batch.
+    bounds each micro-batch. With ``small_files``, each file is read whole, which
+    takes a fraction of the time to open it as text; such files must be
+    uncompressed and fit in memory.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(inbox).select(*position_columns())
+    if small_files:
+        files = reader.format("binaryFile").schema(WHOLE_FILES).load(inbox)
+        *position, _ = position_columns()
+        return files.select(*position, F.explode(lines_of(F.col("content"))).alias("line"))
+    return reader.format("text").option("lineSep", "\n").load(inbox).select(*position_columns())
 
 
 def parsed_sales_stream(
-    spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None, small_files: bool = False
 ) -> DataFrame:
     """The typed sales of landing files, with file_name."""
-    return read_sales(sales_stream(spark, inbox, max_files_per_trigger), keep=("file_name",))
+    return read_sales(sales_stream(spark, inbox, max_files_per_trigger, small_files), keep=("file_name",))
