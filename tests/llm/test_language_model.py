@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tillroll.llm.language_model import fit_language_model, score_texts
+from tillroll.llm import language_model
+from tillroll.llm.language_model import WordList, fit_language_model, score_texts
 from tillroll.llm.ngram_levels import DISCOUNT, Pointers, find
 
 END = object()
@@ -121,3 +122,15 @@ def test_pointers_and_search():
     place = np.searchsorted(known, wanted)
     there = (place >= low) & (place < high) & (known[np.minimum(place, len(known) - 1)] == wanted)
     assert (at == np.where(there, place, -1)).all()
+
+
+def test_a_word_that_repeats_is_looked_up_once(spark, monkeypatch):
+    model = fit_language_model(spark.createDataFrame([(1, "a b c")], "doc_id long, text string"))
+    asked = []
+    monkeypatch.setattr(language_model, "find", lambda *x: asked.append(len(x[3])) or find(*x))
+    unknown = 12345
+    ids, counts, before = WordList(model).look_up(np.array([0, unknown] * 500))  # 0 is the end of a text
+    assert asked == [2]
+    assert ids.tolist() == [0, -1] * 500
+    assert counts.tolist() == [1, 0] * 500
+    assert before.tolist() == [0, 0] * 500

@@ -99,7 +99,10 @@ class WordList:
         self.parts = [unpack(open_numbers(model.folder, name, "u1"), "i8 i8") for name, *_ in model.parts]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Id (-1 if unknown), count, and the count of all words before it."""
+        """Id (-1 if unknown), count, and the count of all words before it. Words repeat
+        far more often than not, so each distinct one is looked up once."""
+        coded = pa.array(hashes).dictionary_encode()
+        place, hashes = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         ids, counts, before = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
         width = self.model.part_width
         part = hashes // width
@@ -111,7 +114,7 @@ class WordList:
             ids[here] = base + at
             counts[here] = ends[at + 1] - ends[at]
             before[here] = tokens + ends[at]
-        return ids, counts, before
+        return ids[place], counts[place], before[place]
 
     def shard(self, count_a: np.ndarray, before_a: np.ndarray, before_b: np.ndarray) -> np.ndarray:
         """The shard of word pairs: where they would stand if words followed each other at random."""
