@@ -19,11 +19,12 @@ from tillroll.streaming.jobs import (
     start_quarantine,
     start_sales_ingest,
 )
-from tillroll.streaming.sources import parsed_sales_stream, sales_stream
+from tillroll.streaming.sources import listing_stream, parsed_sales_stream, sales_stream
 from tillroll.streaming.stores import read_alerts, start_silent_stores
 
 __all__ = [
     "committed_batches",
+    "listing_stream",
     "parsed_sales_stream",
     "read_alerts",
     "read_published",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import read_sales
 from tillroll.sources.fixed_width import position_columns
-
+from tillroll.sources.listed_files import LISTING_SCHEMA, read_listed_files, split_lines
 
 WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -17,12 +17,17 @@ def lines_of(content: Column) -> Column:
     line, the last one may lack it, and a byte order mark is left out."""
     text = content.cast("string")
     text = F.when(F.startswith(text, F.lit("\ufeff")), F.substring(text, 2, 2**31 - 1)).otherwise(text)
-    lines = F.split(text, "\n", -1)
-    return F.when(F.element_at(lines, -1) == "", F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+    return split_lines(text)
+
+
+def listing_stream(spark: SparkSession, listings: str) -> DataFrame:
+    """Sales files as they are listed: a stream over a folder of Parquet lists, each
+    written by :func:`tillroll.sources.list_files` when its files have landed."""
+    return spark.readStream.schema(LISTING_SCHEMA).parquet(listings)
 
 
 def sales_stream(
-    spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None, small_files: bool = False
+    spark: SparkSession, inbox: str | DataFrame, max_files_per_trigger: int | None = None, small_files: bool = False
 ) -> DataFrame:
     """Lines of sales files as they land in ``inbox`` (a folder or glob),
     with file_name, the file's path and block start, and line.
@@ -31,7 +36,13 @@ def sales_stream(
     bounds each micro-batch. With ``small_files``, each file is read whole, which
     takes a fraction of the time to open it as text; such files must be
     uncompressed and fit in memory.
+
+    ``inbox`` may also be a :func:`listing_stream`, for more files than the driver can
+    keep track of. Each micro-batch then takes all files of the new lists, and its
+    lines have file_name and line_no.
     """
+    if isinstance(inbox, DataFrame):
+        return read_listed_files(inbox)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -43,7 +54,7 @@ def sales_stream(
 
 
 def parsed_sales_stream(
-    spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None, small_files: bool = False
+    spark: SparkSession, inbox: str | DataFrame, max_files_per_trigger: int | None = None, small_files: bool = False
 ) -> DataFrame:
     """The typed sales of landing files, with file_name."""
     return read_sales(sales_stream(spark, inbox, max_files_per_trigger, small_files), keep=("file_name",))
