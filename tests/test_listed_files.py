@@ -8,6 +8,7 @@ import pytest
 from tests.builders import as_tuples, customers_df, sale_line
 from tillroll import streaming as st
 from tillroll.operators import quality_counts, read_sales
+from tillroll.plans.etl import run_sales_etl
 from tillroll.sources import list_files, listed_files, number_lines, read_listed_files
 
 # made-up contents with every kind of line end
@@ -58,3 +59,17 @@ def test_streams_of_listed_files_restart_without_loss_or_repeats(spark, scratch)
     assert as_tuples(sales) == as_tuples(read_sales(lines, keep=("file_name", "line_no")))
     counts = st.read_published(spark, f"{scratch}/counts", "orphan_count bigint, invalid_count bigint")
     assert as_tuples(counts) == as_tuples(quality_counts(read_sales(lines), customers)) == [(2, 2)]
+
+
+def test_batch_run_over_small_files_gives_the_same_reports(spark, scratch):
+    Path(scratch, "customers.csv").write_text("customer_id,name,birth_date,email\n1,Ana,,\n")
+    sale = sale_line("1", "1", "501", "2.50", "20240101")
+    _land(spark, scratch, "day", [sale, sale, sale_line("2", "9", "502", "-1.00", "20240101")])
+    runs = [
+        run_sales_etl(spark, f"{scratch}/customers.csv", f"{scratch}/inbox/*", f"{scratch}/out-{small}", "parquet", small_files=small)
+        for small in (False, True)
+    ]
+    assert [(run.orphan_count, run.invalid_count) for run in runs] == [(1, 1), (1, 1)]
+    for report in ("customer_report", "product_report"):
+        text, listed = (as_tuples(spark.read.parquet(getattr(run, report))) for run in runs)
+        assert text == listed and len(text) == 1

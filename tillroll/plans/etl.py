@@ -13,7 +13,7 @@ from tillroll.layout import CUSTOMER_COLUMNS, PORTUGUESE_CUSTOMER_HEADERS, SALES
 from tillroll.operators import customer_summary, product_summary, sort_product_report, sort_report, valid_sales
 from tillroll.operators.cleaning import read_sales
 from tillroll.sinks import write_quarantine, write_report
-from tillroll.sources import read_customer_csv, scan_sales_text
+from tillroll.sources import list_files, read_customer_csv, read_listed_files, scan_sales_text
 from tillroll.storage import check_format, path_exists, remove_own_folder
 
 log = logging.getLogger("tillroll.etl")
@@ -47,6 +47,7 @@ def run_sales_etl(
     fmt: str = "csv",
     layout: Sequence[Field] = SALES_LAYOUT,
     customer_headers: Mapping[str, str] | None = None,
+    small_files: bool = False,
 ) -> EtlResult:
     """Read customer CSV exports and fixed-width sales files, set bad sales
     aside, and write the customer and product reports under ``output_root``.
@@ -55,7 +56,8 @@ def run_sales_etl(
     two reports). A missing input path raises before anything is written; an
     unknown format is rejected. ``layout`` cuts the sales lines (the compact
     31-character files use ``COMPACT_SALES_LAYOUT``); ``customer_headers``
-    maps header names in the customer files to ours. The orphan and invalid counts are observed
+    maps header names in the customer files to ours. With ``small_files``, tasks list the
+    sales files and read each one whole, which suits very many of them. The orphan and invalid counts are observed
     while the quarantine is written and logged as warnings.
 
     Customers and sales are parsed once into Parquet tables in a working folder
@@ -73,7 +75,8 @@ def run_sales_etl(
     work = f"{root}/_work-{uuid.uuid4().hex}"
     try:
         exports.write.parquet(f"{work}/customers")
-        read_sales(scan_sales_text(spark, sales_path), layout).write.parquet(f"{work}/sales")
+        lines = read_listed_files(list_files(spark, sales_path)) if small_files else scan_sales_text(spark, sales_path)
+        read_sales(lines, layout).write.parquet(f"{work}/sales")
         customers, sales = (spark.read.parquet(f"{work}/{name}") for name in ("customers", "sales"))
         quarantine = f"{root}/{QUARANTINE_FOLDER}"
         counts = write_quarantine(sales, customers, quarantine, fmt)
@@ -102,6 +105,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--portuguese-headers", action="store_true", help="customer files use cliente_id,nome,data_nascimento"
     )
+    parser.add_argument("--small-files", action="store_true", help="the sales are very many small files")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("tillroll-sales-etl").getOrCreate()
@@ -110,6 +114,7 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.customers, args.sales, args.output, args.format,
             layout=SALES_LAYOUTS[args.layout],
             customer_headers=PORTUGUESE_CUSTOMER_HEADERS if args.portuguese_headers else None,
+            small_files=args.small_files,
         )
     finally:
         spark.stop()
