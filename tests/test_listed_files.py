@@ -31,6 +31,16 @@ def test_listed_files_have_the_lines_of_a_text_scan(spark, scratch, monkeypatch,
     assert found.count() == 25
 
 
+def test_a_written_list_has_a_file_for_each_core_at_most(spark, scratch):
+    for number in range(200):
+        folder = Path(scratch, "inbox", str(number))
+        folder.mkdir(parents=True)
+        (folder / f"{number}.txt").write_text("a")
+    list_files(spark, f"{scratch}/inbox/*").write.parquet(f"{scratch}/list")
+    assert len(list(Path(scratch, "list").glob("*.parquet"))) <= spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{scratch}/list").count() == 200
+
+
 def test_listing_a_missing_path_fails(spark, scratch):
     with pytest.raises(FileNotFoundError):
         list_files(spark, f"{scratch}/none/*")

@@ -103,3 +103,20 @@ def test_small_files_read_whole_give_the_lines_of_a_text_scan(spark, scratch):
         found.append(sorted(map(tuple, spark.read.parquet(out).collect())))
     assert found[0] == found[1]
     assert len(found[0]) == 12
+
+
+def test_state_has_the_partitions_it_began_with(spark, scratch, customers):
+    inbox, before = f"{scratch}/inbox", spark.conf.get("spark.sql.shuffle.partitions")
+    for parts, wave in ((3, "a.txt"), (5, "b.txt")):
+        _land(inbox, [wave], 1_700_000_000)
+        for query in (
+            st.start_customer_summary(spark, inbox, customers, f"{scratch}/cr", f"{scratch}/cp1", state_partitions=parts),
+            st.start_product_summary(spark, inbox, f"{scratch}/pr", f"{scratch}/cp2", state_partitions=parts),
+        ):
+            query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        for checkpoint in ("cp1", "cp2"):
+            assert len([x for x in os.listdir(f"{scratch}/{checkpoint}/state/0") if x.isdigit()]) == 3
+    valid = valid_sales(read_sales(number_lines(spark, inbox)))
+    assert as_tuples(st.read_published(spark, f"{scratch}/cr", CUSTOMER_REPORT_SCHEMA)) == as_tuples(customer_summary(valid, customers))
+    assert as_tuples(st.read_published(spark, f"{scratch}/pr", PRODUCT_REPORT_SCHEMA)) == as_tuples(product_summary(valid))

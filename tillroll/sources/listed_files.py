@@ -27,11 +27,9 @@ def split_lines(text: Column) -> Column:
     return F.when(F.element_at(lines, -1) == "", F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, tasks: int) -> DataFrame:
     """Rows dealt out by name. The number of tasks is given, since the names are too
     short for Spark to see how much work they stand for."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *rows.columns)
 
 
@@ -39,7 +37,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """folder and file_name of every file in the folders that ``path`` (which may be a
     glob) matches, and of the files it matches itself, as a scan of ``path`` would take them.
 
-    Each folder is listed by one task. Only what ``path`` matches passes through the
+    Each folder is listed by one task, and there is a task for each core, so that a
+    written list has few files. Only what ``path`` matches passes through the
     driver, so let it match folders where there are very many files.
     """
 
@@ -61,7 +60,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"input not found: {path}")
     folders = [(x.getPath().toUri().toString(),) for x in found if x.isDirectory()]
     files = [x.getPath() for x in found if x.isFile() and visible(x.getPath().getName())]
-    listed = _spread(spark.createDataFrame(folders, "folder string")).mapInArrow(files_in, LISTING_SCHEMA)
+    spread = _spread(spark.createDataFrame(folders, "folder string"), spark.sparkContext.defaultParallelism)
+    listed = spread.mapInArrow(files_in, LISTING_SCHEMA)
     if not files:
         return listed
     return listed.unionByName(
@@ -105,11 +105,16 @@ def read_listed_files(files: DataFrame) -> DataFrame:
             yield as_batch(found)
 
     def as_batch(found: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+        # Without the end of its last line, a piece is split into just its lines.
+        found = [(name, first, piece.removesuffix(b"\n")) for name, first, piece in found]
         columns = zip(zip(*found), (pa.string(), pa.int32(), pa.binary()))
         return pa.record_batch([pa.array(x, kind) for x, kind in columns], names=["file_name", "_first", "_text"])
 
-    texts = _spread(files.select("folder", "file_name")).mapInArrow(read, "file_name string, _first int, _text binary")
-    lines = F.posexplode(split_lines(F.col("_text").cast("string"))).alias("_at", "line")
+    spark = files.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    spread = _spread(files.select("folder", "file_name"), tasks)
+    texts = spread.mapInArrow(read, "file_name string, _first int, _text binary")
+    lines = F.posexplode(F.split(F.col("_text").cast("string"), "\n", -1)).alias("_at", "line")
     return texts.select("file_name", "_first", lines).select(
         "file_name", (F.col("_first") + F.col("_at")).alias("line_no"), "line"
     )
