@@ -120,3 +120,13 @@ def test_state_has_the_partitions_it_began_with(spark, scratch, customers):
     valid = valid_sales(read_sales(number_lines(spark, inbox)))
     assert as_tuples(st.read_published(spark, f"{scratch}/cr", CUSTOMER_REPORT_SCHEMA)) == as_tuples(customer_summary(valid, customers))
     assert as_tuples(st.read_published(spark, f"{scratch}/pr", PRODUCT_REPORT_SCHEMA)) == as_tuples(product_summary(valid))
+
+
+@pytest.mark.parametrize("start", [st.start_quality_counts])
+def test_running_counts_parse_only_the_columns_they_use(spark, scratch, customers, capsys, start):
+    _land(f"{scratch}/inbox", FILES, 1_700_000_000)
+    query = start(spark, f"{scratch}/inbox", customers, f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "customer_id" in plan and "sale_date" not in plan
