@@ -122,7 +122,7 @@ def test_state_has_the_partitions_it_began_with(spark, scratch, customers):
     assert as_tuples(st.read_published(spark, f"{scratch}/pr", PRODUCT_REPORT_SCHEMA)) == as_tuples(product_summary(valid))
 
 
-@pytest.mark.parametrize("start", [st.start_quality_counts])
+@pytest.mark.parametrize("start", [st.start_quality_counts, st.start_overall_kpis])
 def test_running_counts_parse_only_the_columns_they_use(spark, scratch, customers, capsys, start):
     _land(f"{scratch}/inbox", FILES, 1_700_000_000)
     query = start(spark, f"{scratch}/inbox", customers, f"{scratch}/out", f"{scratch}/checkpoint")
